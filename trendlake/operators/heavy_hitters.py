@@ -1,0 +1,46 @@
+"""Mergeable Misra-Gries summaries for frequent keys with a bounded count error.
+
+Every task summarises its rows into at most ``k`` counters; summaries are summed
+per key and cut back to ``k`` counters.  A key's estimate undercounts its true
+count by at most ``N / (k + 1)``, so keys above a share can be reported with
+exact bounds on misses.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _reduce(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positive ones."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    kept = counts - cut
+    return kept[kept > 0]
+
+
+def _summaries(k: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = pd.Series(dtype="int64")
+        for pdf in batches:
+            batch = pdf["key"].fillna("\u0000null").value_counts()
+            total = _reduce(total.add(batch, fill_value=0).astype("int64"), k)
+        yield pd.DataFrame({"key": total.index.astype(str), "n": total.values.astype("int64")})
+    return run
+
+
+def heavy_hitters(df: DataFrame, key: str, k: int) -> DataFrame:
+    """Estimated counts ``(key, estimate)`` of at most ``k`` keys, each within ``N/(k+1)`` below the truth."""
+    partial = df.select(F.col(key).cast("string").alias("key")).mapInPandas(_summaries(k), "key string, n long")
+    merged = partial.groupBy("key").agg(F.sum("n").alias("n"))
+    # The cut is one number: the (k+1)-th largest merged counter, or 0 with k or fewer keys.
+    top = merged.orderBy(F.col("n").desc()).limit(k + 1).agg(F.count(F.lit(1)), F.min("n")).first()
+    cut = top[1] if top[0] > k else 0
+    return (merged.select(F.when(F.col("key") == "\u0000null", F.lit(None)).otherwise(F.col("key")).alias("key"),
+                          (F.col("n") - F.lit(cut)).alias("estimate"))
+                  .where(F.col("estimate") > 0))

@@ -1,0 +1,92 @@
+"""Region x region matrices summed over videos, without emitting pairs per video.
+
+Each video contributes a small matrix over the regions it reached (shared
+membership, or "reached A before B").  Tasks add up the matrices of their videos
+with numpy and emit only the non-zero cells, so the shuffle carries at most one
+row per region pair and task, whatever the number of videos.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Region codes are two-letter; the dense matrices are sized by the regions present.
+MAX_REGIONS = 4096
+_CHUNK = 256
+
+
+def region_index(regions: DataFrame) -> tuple[DataFrame, int]:
+    """Dense 0-based index of the distinct regions, and their count (checked bound)."""
+    names = regions.select("region").distinct()
+    indexed = names.withColumn("ri", (F.row_number().over(Window.orderBy("region")) - 1).cast("int"))
+    n = indexed.count()
+    if n > MAX_REGIONS:
+        raise ValueError(f"{n} regions exceed the dense matrix bound of {MAX_REGIONS}")
+    return F.broadcast(indexed), n
+
+
+def _cells(matrix: np.ndarray) -> pd.DataFrame:
+    a, b = np.nonzero(matrix)
+    return pd.DataFrame({"a": a.astype("int32"), "b": b.astype("int32"), "n": matrix[a, b].astype("int64")})
+
+
+def _shared_partial(n_regions: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((n_regions, n_regions), dtype=np.int64)
+        for pdf in batches:
+            for start in range(0, len(pdf), _CHUNK):
+                part = pdf["ris"].iloc[start:start + _CHUNK]
+                x = np.zeros((len(part), n_regions), dtype=np.int64)
+                for row, ris in enumerate(part):
+                    x[row, np.asarray(ris, dtype=np.int64)] = 1
+                total += x.T @ x
+        yield _cells(np.triu(total, 1))
+    return run
+
+
+def _earlier_partial(n_regions: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((n_regions, n_regions), dtype=np.int64)
+        for pdf in batches:
+            for start in range(0, len(pdf), _CHUNK):
+                ris = pdf["ris"].iloc[start:start + _CHUNK]
+                days = pdf["days"].iloc[start:start + _CHUNK]
+                d = np.full((len(ris), n_regions), np.inf)
+                for row, (r, t) in enumerate(zip(ris, days)):
+                    d[row, np.asarray(r, dtype=np.int64)] = np.asarray(t, dtype=np.float64)
+                total += (d[:, :, None] < d[:, None, :]).sum(axis=0)
+        yield _cells(total)
+    return run
+
+
+CELL_SCHEMA = "a int, b int, n long"
+
+
+def shared_counts(memberships: DataFrame) -> DataFrame:
+    """``region_a < region_b`` with the number of ids both reached (pairs sharing >= 1 id)."""
+    index, n = region_index(memberships)
+    per_id = (memberships.join(index, "region").groupBy("id")
+                         .agg(F.array_distinct(F.collect_list("ri")).alias("ris")))
+    cells = per_id.mapInPandas(_shared_partial(n), CELL_SCHEMA).groupBy("a", "b").agg(F.sum("n").alias("shared"))
+    return _named(cells, index, "shared")
+
+
+def earlier_counts(first_days: DataFrame) -> DataFrame:
+    """``(region_a, region_b, w)``: ids whose first day in A is strictly before that in B."""
+    index, n = region_index(first_days)
+    per_id = (first_days.join(index, "region")
+                        .groupBy("id").agg(F.collect_list("ri").alias("ris"),
+                                           F.collect_list(F.unix_date("first_day")).alias("days")))
+    cells = per_id.mapInPandas(_earlier_partial(n), CELL_SCHEMA).groupBy("a", "b").agg(F.sum("n").alias("w"))
+    return _named(cells, index, "w")
+
+
+def _named(cells: DataFrame, index: DataFrame, value: str) -> DataFrame:
+    a = index.select(F.col("ri").alias("a"), F.col("region").alias("region_a"))
+    b = index.select(F.col("ri").alias("b"), F.col("region").alias("region_b"))
+    return cells.join(a, "a").join(b, "b").select("region_a", "region_b", value)
