@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.functions.columns import snapshot_date
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
+from trendlake.plans.sql_views import with_views
 from trendlake.schemas import SNAPSHOT
 from trendlake.session import lake_path
 from trendlake.sinks import read_or_empty, replace_snapshots
@@ -141,3 +142,56 @@ def category_title_history(spark: SparkSession, root: str) -> DataFrame:
     replace_snapshots(history, path, partition_cols=["region"])
     stored = read_or_empty(spark, path, spark.createDataFrame([], HISTORY_SCHEMA).schema)
     return stored.select(*[c.split()[0] for c in HISTORY_SCHEMA.split(", ")])
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+_TOTALS = """
+  SELECT region, year, month, day, category_id, min(category_title) AS category_title,
+         count(DISTINCT id) AS videos, count(*) AS rows, CAST(sum(viewcount) AS BIGINT) AS views,
+         CAST(sum(likecount) AS BIGINT) AS likes, CAST(sum(commentcount) AS BIGINT) AS comments
+  FROM serving GROUP BY ALL"""
+CATEGORY_TOTALS_DAILY_SQL = with_views("serving") + _TOTALS
+REGION_DAY_TOP_CATEGORY_SQL = with_views("serving") + ", t AS (" + _TOTALS + """),
+  ids AS (SELECT region, year, month, day, count(DISTINCT id) AS n FROM serving GROUP BY ALL)
+SELECT t.region, t.year, t.month, t.day, category_id, category_title, videos, CAST(videos AS DOUBLE) / ids.n AS share
+FROM t JOIN ids USING (region, year, month, day)
+QUALIFY row_number() OVER (PARTITION BY t.region, t.year, t.month, t.day
+                           ORDER BY videos DESC, views DESC NULLS LAST, category_id) = 1"""
+ENGAGEMENT_BY_CATEGORY_SQL = with_views("serving") + """
+SELECT region, category_id, count(*) AS rows, CAST(sum(likecount) AS DOUBLE) / sum(viewcount) AS like_rate,
+       CAST(sum(commentcount) AS DOUBLE) / sum(viewcount) AS comment_rate
+FROM serving WHERE viewcount IS NOT NULL AND likecount IS NOT NULL AND commentcount IS NOT NULL AND viewcount > 0
+GROUP BY ALL"""
+CATEGORY_SHARE_ROLLING_SQL = with_views("serving") + """
+, s AS (SELECT region, category_id, CAST(year || '-' || month || '-' || day AS DATE) AS d FROM serving),
+  days AS (SELECT DISTINCT region, d FROM s),
+  w AS (SELECT days.region, days.d AS day, s.category_id, count(*) AS window_rows
+        FROM days JOIN s ON s.region = days.region AND s.d BETWEEN days.d - 6 AND days.d GROUP BY ALL)
+SELECT region, day, category_id, window_rows,
+       CAST(window_rows AS DOUBLE) / sum(window_rows) OVER (PARTITION BY region, day) AS share
+FROM w"""
+HIDDEN_STATS_SHARE_SQL = with_views("serving") + """
+, v AS (SELECT region, category_id, id, bool_or(likecount IS NULL) AS h, bool_or(commentcount IS NULL) AS o
+        FROM serving GROUP BY ALL)
+SELECT region, category_id, count(*) AS videos, count(*) FILTER (WHERE h) AS hidden_likes,
+       count(*) FILTER (WHERE o) AS comments_off,
+       CAST(count(*) FILTER (WHERE h) AS DOUBLE) / count(*) AS share_hidden_likes
+FROM v GROUP BY ALL"""
+NONASSIGNABLE_CATEGORY_USAGE_SQL = with_views("serving_all") + """
+SELECT region, category_id, count(*) AS rows, count(DISTINCT id) AS videos
+FROM serving_all WHERE assignable = false GROUP BY ALL"""
+DUPLICATE_CATEGORY_TITLES_SQL = with_views("clean_categories") + """
+SELECT region, year, month, day, snippet_title AS title, list_sort(list(DISTINCT id)) AS ids
+FROM clean_categories GROUP BY ALL HAVING count(DISTINCT id) >= 2"""
+CATEGORY_TITLE_HISTORY_SQL = with_views("clean_categories") + """
+, l AS (SELECT region, id AS category_id, snippet_title AS title, snippet_assignable AS assignable,
+               CAST(year || '-' || month || '-' || day AS DATE) AS d FROM clean_categories),
+  days AS (SELECT DISTINCT region, category_id, d FROM l),
+  n AS (SELECT *, row_number() OVER (PARTITION BY region, category_id ORDER BY d) AS k,
+               max(d) OVER (PARTITION BY region, category_id) AS last FROM days),
+  t AS (SELECT region, category_id, title, d, min(assignable) AS assignable FROM l GROUP BY ALL),
+  j AS (SELECT t.*, n.k, n.last, n.k - row_number() OVER (PARTITION BY t.region, t.category_id, t.title ORDER BY t.d) AS g
+        FROM t JOIN n USING (region, category_id, d))
+SELECT region, category_id, title, arg_min(assignable, d) AS assignable, min(d) AS valid_from, max(d) AS valid_to,
+       max(d) = any_value(last) AS is_current
+FROM j GROUP BY region, category_id, title, g"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import global_rank
 from trendlake.plans import inputs
+from trendlake.plans.sql_views import with_views
 
 
 def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
@@ -46,3 +47,22 @@ def channel_region_footprint(spark: SparkSession, root: str, month_days: int = 3
     return (reach.join(top, "channel_id", "left")
                  .select("channel_id", "regions", "days",
                          (F.col("days").cast("double") / F.lit(month_days)).alias("day_share"), "top_region"))
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+CHANNEL_LEADERBOARD_SQL = with_views("items") + """
+SELECT channel_id, count(*) AS slots, count(DISTINCT id) AS videos, count(DISTINCT region) AS regions,
+       max(views) AS max_views,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, channel_id NULLS FIRST) AS INTEGER) AS rank
+FROM items GROUP BY channel_id"""
+CHANNEL_DAILY_TOTALS_SQL = with_views("items") + """
+, v AS (SELECT channel_id, date, id, max(views) AS v FROM items GROUP BY ALL)
+SELECT i.channel_id, i.date AS day, count(*) AS slots, count(DISTINCT region) AS regions,
+       (SELECT CAST(sum(v) AS BIGINT) FROM v WHERE v.channel_id IS NOT DISTINCT FROM i.channel_id AND v.date = i.date) AS views
+FROM items i GROUP BY i.channel_id, i.date"""
+CHANNEL_REGION_FOOTPRINT_SQL = with_views("items") + """
+, r AS (SELECT channel_id, region, count(*) AS n FROM items GROUP BY ALL)
+SELECT channel_id, count(DISTINCT region) AS regions, count(DISTINCT date) AS days,
+       count(DISTINCT date) / 31.0 AS day_share,
+       (SELECT region FROM r WHERE r.channel_id IS NOT DISTINCT FROM i.channel_id ORDER BY n DESC, region LIMIT 1) AS top_region
+FROM items i GROUP BY channel_id"""

@@ -9,6 +9,7 @@ from trendlake.functions import calendar_date, parse_utc_instant
 from trendlake.functions.columns import snapshot_date
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
+from trendlake.plans.sql_views import SNAPSHOT_DATE_SQL, calendar_date_sql, with_views
 from trendlake.schemas import SNAPSHOT
 
 
@@ -184,3 +185,86 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
     return (per_lang.join(per_region, "region")
                     .select("region", "language", "videos",
                             (F.col("videos").cast("double") / F.col("_ids")).alias("share")))
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+DEDUPE_CHART_ITEMS_SQL = with_views("items") + """
+SELECT region, year, month, day, id, position, appearances, views FROM items"""
+TOP_CHART_POSITIONS_SQL = with_views("ranked_items") + """
+SELECT region, year, month, day, rank, id, title, views FROM ranked_items WHERE rank <= 10"""
+TOP_VIDEOS_BY_VIEWS_SQL = with_views("serving") + """
+, best AS (
+  SELECT region, year, month, day, id, max(viewcount) AS viewcount, min(category_title) AS category_title,
+         arg_max(title, viewcount) AS title
+  FROM serving WHERE viewcount IS NOT NULL GROUP BY ALL)
+SELECT region, year, month, day,
+       CAST(row_number() OVER (PARTITION BY region, year, month, day ORDER BY viewcount DESC, id) AS INTEGER) AS rank,
+       id, title, category_title, viewcount
+FROM best QUALIFY rank <= 10"""
+DAY_OVER_DAY_GROWTH_SQL = with_views("items") + """
+, p AS (SELECT *, lag(date) OVER w AS prev_day, lag(views) OVER w AS prev_views FROM items
+        WINDOW w AS (PARTITION BY region, id ORDER BY date))
+SELECT region, id, date AS day, views, prev_day, CAST(date - prev_day AS INTEGER) AS gap_days, prev_views,
+       views - prev_views AS delta,
+       CASE WHEN prev_views <> 0 THEN CAST(views AS DOUBLE) / prev_views END AS ratio
+FROM p"""
+CHART_STREAKS_SQL = with_views("items") + """
+, s AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY region, id ORDER BY date) AS INTEGER) AS grp FROM items)
+SELECT region, id, min(date) AS start_day, max(date) AS end_day, CAST(count(*) AS INTEGER) AS days,
+       min(position) AS best_position
+FROM s GROUP BY region, id, grp"""
+CROSS_REGION_REACH_SQL = with_views("items") + """
+SELECT id, count(DISTINCT region) AS regions, count(DISTINCT date) AS days,
+       count(DISTINCT (region, date)) AS snapshots, min(date) AS first_day, max(date) AS last_day,
+       max(views) AS max_views
+FROM items GROUP BY id"""
+NEW_ENTRIES_DAILY_SQL = with_views("items") + """
+, p AS (SELECT *, lag(date) OVER (PARTITION BY region, id ORDER BY date) AS prev FROM items)
+SELECT region, date AS day, count(*) AS total,
+       count(*) FILTER (WHERE prev IS NULL OR prev <> date - 1) AS new,
+       count(*) FILTER (WHERE prev IS NOT NULL AND prev <> date - 1) AS returning
+FROM p GROUP BY region, date"""
+CHART_CHURN_SQL = with_views("items") + """
+, d AS (SELECT DISTINCT region, date, id FROM items),
+  k AS (SELECT a.region, a.date, count(b.id) AS kept FROM d a LEFT JOIN d b
+        ON a.region = b.region AND a.id = b.id AND b.date = a.date - 1 GROUP BY a.region, a.date),
+  n AS (SELECT region, date, count(*) AS n FROM d GROUP BY ALL)
+SELECT k.region, k.date AS day, k.kept, CAST(k.kept AS DOUBLE) / (n1.n + n0.n - k.kept) AS jaccard
+FROM k JOIN n n1 ON n1.region = k.region AND n1.date = k.date
+       JOIN n n0 ON n0.region = k.region AND n0.date = k.date - 1"""
+RANK_MOVEMENT_SQL = with_views("ranked_items") + """
+SELECT a.region, a.date AS day, a.id, a.rank, b.rank AS prev_rank, b.rank - a.rank AS move
+FROM ranked_items a JOIN ranked_items b ON a.region = b.region AND a.id = b.id AND b.date = a.date - 1"""
+PEAK_POSITION_SQL = with_views("ranked_items") + """
+SELECT region, id, min(rank) AS best_rank, arg_min(date, (rank, date)) AS peak_day, count(DISTINCT date) AS days_on_chart
+FROM ranked_items GROUP BY region, id"""
+VIRAL_THRESHOLD_CROSSINGS_SQL = with_views("items") + """
+, t AS (SELECT unnest([1000000, 10000000, 100000000]) AS threshold)
+SELECT id, CAST(threshold AS BIGINT) AS threshold, min(date) AS first_day, arg_min(region, (date, region)) AS first_region
+FROM items JOIN t ON views >= threshold GROUP BY id, threshold"""
+SNAPSHOT_SUMMARY_SQL = with_views("serving") + """
+SELECT region, year, month, day, count(*) AS rows, count(DISTINCT id) AS videos,
+       CAST(sum(viewcount) AS BIGINT) AS total_views, median(CAST(viewcount AS DOUBLE)) AS median_views,
+       count(DISTINCT category_id) AS categories
+FROM serving GROUP BY ALL"""
+PUBLISH_TO_TREND_LAG_SQL = with_views("clean_videos") + f"""
+, c AS (SELECT id, region, {SNAPSHOT_DATE_SQL} AS date, {calendar_date_sql('snippet_published_at')} AS published
+        FROM clean_videos)
+SELECT id, min(published) AS published, min(date) AS first_day, arg_min(region, (date, region)) AS first_region,
+       CAST(min(date) - min(published) AS INTEGER) AS lag_days
+FROM c GROUP BY id"""
+PUBLISH_HOUR_PROFILE_SQL = with_views("clean_videos") + """
+, c AS (SELECT region, id, min(TRY_CAST(replace(replace(snippet_published_at, 'T', ' '), 'Z', '') AS TIMESTAMP)) AS t
+        FROM clean_videos
+        WHERE regexp_full_match(snippet_published_at,
+              '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?Z')
+        GROUP BY ALL)
+SELECT region, CAST(hour(t) AS INTEGER) AS hour, count(*) AS videos FROM c WHERE t IS NOT NULL GROUP BY ALL"""
+LANGUAGE_MIX_SQL = with_views("clean_videos") + """
+, l AS (SELECT DISTINCT region, id,
+          CASE WHEN coalesce(split_part(lower(trim(snippet_default_language)), '-', 1), '') = '' THEN 'unknown'
+               ELSE split_part(lower(trim(snippet_default_language)), '-', 1) END AS language
+        FROM clean_videos),
+  r AS (SELECT region, count(DISTINCT id) AS n FROM clean_videos GROUP BY region)
+SELECT l.region, language, count(*) AS videos, CAST(count(*) AS DOUBLE) / any_value(r.n) AS share
+FROM l JOIN r USING (region) GROUP BY l.region, language"""

@@ -15,6 +15,7 @@ from trendlake.operators.clean import (
 from trendlake.plans import inputs
 from trendlake.schemas import CLEAN_CATEGORY_SCHEMA, CLEAN_VIDEO_SCHEMA, SNAPSHOT
 from trendlake.session import lake_path
+from trendlake.plans.sql_views import with_views
 from trendlake.sinks import append_rows, read_or_empty, replace_snapshots
 
 STATUS_COLUMNS = ["dataset", *SNAPSHOT, "response_code", "msg", "rows"]
@@ -87,3 +88,18 @@ def clean_video_categories(spark: SparkSession, root: str) -> DataFrame:
 def fill_default_values(spark: SparkSession, root: str) -> DataFrame:
     """Clean video rows with ``'none'`` for missing text and ``'0'`` for missing counts."""
     return fill_defaults(inputs.clean_videos(spark, root))
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+CLEAN_TRENDING_VIDEOS_SQL = with_views("clean_videos") + "SELECT * FROM clean_videos"
+CLEAN_VIDEO_CATEGORIES_SQL = with_views("clean_categories") + "SELECT * FROM clean_categories"
+FILL_DEFAULT_VALUES_SQL = with_views("clean_videos") + """
+SELECT coalesce(id, 'none') AS id, coalesce(snippet_published_at, 'none') AS snippet_published_at,
+       coalesce(snippet_channel_id, 'none') AS snippet_channel_id, coalesce(snippet_title, 'none') AS snippet_title,
+       coalesce(snippet_description, 'none') AS snippet_description,
+       coalesce(snippet_category_id, 'none') AS snippet_category_id,
+       coalesce(snippet_default_language, 'none') AS snippet_default_language,
+       coalesce(statistics_view_count, '0') AS statistics_view_count,
+       coalesce(statistics_like_count, '0') AS statistics_like_count,
+       coalesce(statistics_comment_count, '0') AS statistics_comment_count, region, year, month, day
+FROM clean_videos"""

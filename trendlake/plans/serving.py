@@ -25,6 +25,7 @@ from trendlake.schemas import (
     SERVING_SCHEMA,
     SNAPSHOT,
 )
+from trendlake.plans.sql_views import SNAPSHOT_DATE_SQL, calendar_date_sql, strict_long_sql, with_views
 from trendlake.session import lake_path
 from trendlake.sinks import append_rows, conform_to_schema, read_or_empty, register_partitioned_table, replace_snapshots
 
@@ -169,3 +170,69 @@ def snapshot_coverage(spark: SparkSession, root: str, year: str = "2024", month:
     return out.select("region", "day", *[
         F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
         for c in ["video_rows", "category_items", "served", "video_landings", "category_landings"]])
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+ENRICH_SERVING_TABLE_SQL = with_views("serving") + "SELECT * FROM serving"
+DROPPED_VIDEO_REPORT_SQL = with_views("clean_videos", "clean_categories") + """
+SELECT v.id, v.snippet_category_id AS category_id, v.region, v.year, v.month, v.day,
+       CASE WHEN v.snippet_category_id IS NULL THEN 'null_category'
+            WHEN NOT EXISTS (SELECT 1 FROM clean_categories c WHERE c.region = v.region AND c.year = v.year
+                             AND c.month = v.month AND c.day = v.day) THEN 'no_category_snapshot'
+            ELSE 'unknown_category' END AS reason
+FROM clean_videos v
+WHERE NOT EXISTS (SELECT 1 FROM clean_categories c WHERE c.id = v.snippet_category_id AND c.region = v.region
+                  AND c.year = v.year AND c.month = v.month AND c.day = v.day)"""
+CATEGORY_ID_REPAIR_CANDIDATES_SQL = with_views("clean_videos", "clean_categories") + """
+, dropped AS (
+  SELECT v.* FROM clean_videos v
+  WHERE v.snippet_category_id IS NOT NULL
+    AND EXISTS (SELECT 1 FROM clean_categories c WHERE c.region = v.region AND c.year = v.year
+                AND c.month = v.month AND c.day = v.day)
+    AND NOT EXISTS (SELECT 1 FROM clean_categories c WHERE c.id = v.snippet_category_id AND c.region = v.region
+                    AND c.year = v.year AND c.month = v.month AND c.day = v.day)),
+g AS (
+  SELECT region, year, month, day, snippet_category_id AS category_id, count(*) AS rows,
+         CASE WHEN regexp_full_match(trim(snippet_category_id), '[0-9]+')
+              THEN regexp_replace(trim(snippet_category_id), '^0+([0-9])', '\\1') END AS canonical
+  FROM dropped GROUP BY ALL)
+SELECT region, year, month, day, category_id, canonical, rows,
+       EXISTS (SELECT 1 FROM clean_categories c WHERE c.id = g.canonical AND c.region = g.region
+               AND c.year = g.year AND c.month = g.month AND c.day = g.day) AS matches
+FROM g"""
+COUNT_CAST_FAILURES_SQL = with_views("clean_videos") + f"""
+SELECT region, c AS "column", count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls,
+       count(*) FILTER (WHERE v IS NOT NULL AND {strict_long_sql('v')} IS NULL) AS failures
+FROM (SELECT region, 'viewCount' AS c, statistics_view_count AS v FROM clean_videos
+      UNION ALL SELECT region, 'likeCount', statistics_like_count FROM clean_videos
+      UNION ALL SELECT region, 'commentCount', statistics_comment_count FROM clean_videos)
+GROUP BY region, c"""
+NORMALIZE_PUBLISH_DATES_SQL = f"""
+SELECT snippet.publishedAt AS published_raw,
+       strftime({calendar_date_sql('snippet.publishedAt')}, '%Y-%m-%d') AS publishedat, count(*) AS rows
+FROM chart_entries WHERE snippet.publishedAt IS NOT NULL GROUP BY 1"""
+LANDING_AUDIT_SQL = f"""
+WITH l AS (
+  SELECT 'trending-videos' AS dataset, region, year, month, day, run_id, max(fetched_at) AS fetched_at,
+         count(*) AS rows FROM chart_entries GROUP BY ALL
+  UNION ALL
+  SELECT 'video-categories', region, year, month, day, run_id, max(fetched_at),
+         sum(coalesce(len(items), 0)) FROM (SELECT DISTINCT ON (region, year, month, day, run_id) * FROM category_lists)
+  GROUP BY ALL)
+SELECT dataset, region, year, month, day, run_id, fetched_at,
+       row_number() OVER (PARTITION BY dataset, region, year, month, day ORDER BY fetched_at DESC, run_id DESC) = 1
+         AS current,
+       CAST(timezone('UTC', fetched_at) AS DATE) > {SNAPSHOT_DATE_SQL} AS late, CAST(rows AS BIGINT) AS rows
+FROM l"""
+SNAPSHOT_COVERAGE_SQL = with_views("clean_videos", "clean_categories", "serving") + """
+, grid AS (
+  SELECT r.region, strftime(d, '%d') AS day
+  FROM (SELECT unnest(['""" + "', '".join(REGIONS) + """']) AS region) r,
+       (SELECT unnest(generate_series(DATE '2024-10-01', DATE '2024-10-31', INTERVAL 1 DAY)) AS d) g)
+SELECT g.region, g.day,
+  (SELECT count(*) FROM clean_videos v WHERE v.region = g.region AND v.year = '2024' AND v.month = '10' AND v.day = g.day) AS video_rows,
+  (SELECT count(*) FROM clean_categories c WHERE c.region = g.region AND c.year = '2024' AND c.month = '10' AND c.day = g.day) AS category_items,
+  (SELECT count(*) FROM serving s WHERE s.region = g.region AND s.year = '2024' AND s.month = '10' AND s.day = g.day) AS served,
+  (SELECT count(DISTINCT run_id) FROM chart_entries e WHERE e.region = g.region AND e.year = '2024' AND e.month = '10' AND e.day = g.day) AS video_landings,
+  (SELECT count(DISTINCT run_id) FROM category_lists e WHERE e.region = g.region AND e.year = '2024' AND e.month = '10' AND e.day = g.day) AS category_landings
+FROM grid g"""
