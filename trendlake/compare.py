@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import pandas as pd
@@ -37,8 +38,26 @@ def normalized_rows(rows: list[tuple]) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def diff(spark_rows: list[tuple], ref_rows: list[tuple], limit: int = 5) -> str:
-    """Empty string when equal as multisets, else a short description of the difference."""
+def _canonical_json(rows: list[tuple], positions: list[int]) -> list[tuple]:
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in positions:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True, ensure_ascii=False)
+        out.append(tuple(r))
+    return out
+
+
+def diff(spark_rows: list[tuple], ref_rows: list[tuple], limit: int = 5,
+         columns: list[str] | None = None) -> str:
+    """Empty string when equal as multisets, else a short description of the difference.
+
+    Columns whose name ends in ``_json`` are compared by parsed value, not by text.
+    """
+    if columns:
+        positions = [i for i, c in enumerate(columns) if c.endswith("_json")]
+        spark_rows, ref_rows = _canonical_json(spark_rows, positions), _canonical_json(ref_rows, positions)
     a, b = normalized_rows(spark_rows), normalized_rows(ref_rows)
     if a == b:
         return ""

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from trendlake.plans import categories, channels, charts, cleaning, serving
+    from trendlake.plans import categories, channels, charts, cleaning, ingest, notifications, serving
+    from trendlake.streaming import notifications as streams
 
     return {
         "clean_trending_videos": cleaning.CLEAN_TRENDING_VIDEOS_SQL,
@@ -47,4 +48,19 @@ def oracle_queries() -> dict[str, str]:
         "channel_leaderboard": channels.CHANNEL_LEADERBOARD_SQL,
         "channel_daily_totals": channels.CHANNEL_DAILY_TOTALS_SQL,
         "channel_region_footprint": channels.CHANNEL_REGION_FOOTPRINT_SQL,
+        "decode_api_replies": ingest.DECODE_API_REPLIES_SQL,
+        "quarantine_bad_replies": ingest.QUARANTINE_BAD_REPLIES_SQL,
+        "build_request_plan": ingest.BUILD_REQUEST_PLAN_SQL,
+        "ingest_api_snapshots": ingest.INGEST_API_SNAPSHOTS_SQL,
+        "concat_page_items": ingest.CONCAT_PAGE_ITEMS_SQL,
+        "object_status_report": notifications.OBJECT_STATUS_REPORT_SQL,
+        "route_and_map_keys": notifications.ROUTE_AND_MAP_KEYS_SQL,
+        "late_arrival_monitor": notifications.LATE_ARRIVAL_MONITOR_SQL,
+        "decode_arrival_records": streams.DECODE_ARRIVAL_RECORDS_SQL,
+        "dedupe_notifications_stream": streams.DEDUPE_NOTIFICATIONS_STREAM_SQL,
+        "arrival_counts_windowed": streams.ARRIVAL_COUNTS_WINDOWED_SQL,
+        "snapshot_readiness_stream": streams.SNAPSHOT_READINESS_STREAM_SQL,
+        "clean_on_arrival_stream": streams.CLEAN_ON_ARRIVAL_STREAM_SQL,
+        "clean_categories_on_arrival_stream": streams.CLEAN_CATEGORIES_ON_ARRIVAL_STREAM_SQL,
+        "triggered_enrich_refresh": streams.TRIGGERED_ENRICH_REFRESH_SQL,
     }

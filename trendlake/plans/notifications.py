@@ -49,3 +49,43 @@ def late_arrival_monitor(spark: SparkSession, root: str, max_lag_seconds: int =
     lag = F.floor((F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(1_000_000)).cast("long")
     return (records.select("message_id", "record_index", "key", "event_time", "received_at", lag.alias("lag_seconds"))
                    .where(F.col("lag_seconds") > max_lag_seconds))
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+RECORDS_SQL = """
+WITH m AS (SELECT message_id, min(received_at) AS received_at, count(*) AS deliveries, min(payload) AS payload
+           FROM arrivals GROUP BY message_id),
+  j AS (SELECT message_id, received_at, TRY_CAST(json_extract(payload, '$.Records') AS JSON[]) AS recs
+        FROM m WHERE json_valid(payload)),
+  u AS (SELECT message_id, received_at, unnest(recs) AS rec, generate_subscripts(recs, 1) - 1 AS record_index FROM j),
+  raw AS (SELECT message_id, CAST(record_index AS INTEGER) AS record_index, received_at,
+                 TRY_CAST(json_extract_string(rec, '$.eventTime') AS TIMESTAMPTZ) AS event_time,
+                 json_extract_string(rec, '$.s3.bucket.name') AS bucket,
+                 json_extract_string(rec, '$.s3.object.key') AS raw_key FROM u),
+  records AS (
+    SELECT * EXCLUDE (raw_key),
+           url_decode(regexp_replace(regexp_replace(replace(raw_key, '+', ' '),
+                      '%([0-9A-Fa-f])([^0-9A-Fa-f]|$)', '%25\\1\\2', 'g'), '%([^0-9A-Fa-f]|$)', '%25\\1', 'g')) AS key
+    FROM raw),
+  routed AS (
+    SELECT *, CASE WHEN contains(key, 'video-categories/') THEN 'categories'
+                   WHEN contains(key, 'trending-videos/') THEN 'videos' END AS route,
+           CASE WHEN regexp_matches(key, '(^|/)region=') THEN regexp_extract(key, '(^|/)region=([^/]*)', 2) END AS region,
+           CASE WHEN regexp_matches(key, '(^|/)year=') THEN regexp_extract(key, '(^|/)year=([^/]*)', 2) END AS year,
+           CASE WHEN regexp_matches(key, '(^|/)month=') THEN regexp_extract(key, '(^|/)month=([^/]*)', 2) END AS month,
+           CASE WHEN regexp_matches(key, '(^|/)day=') THEN regexp_extract(key, '(^|/)day=([^/]*)', 2) END AS day
+    FROM records)
+"""
+OBJECT_STATUS_REPORT_SQL = RECORDS_SQL + """
+SELECT key, route, CASE WHEN route IS NOT NULL THEN 200 ELSE 400 END AS response_code,
+       CASE WHEN route IS NOT NULL THEN 'Processed successfully' ELSE 'No valid key found' END AS msg,
+       count(*) AS records
+FROM routed GROUP BY key, route"""
+ROUTE_AND_MAP_KEYS_SQL = RECORDS_SQL + """
+SELECT DISTINCT key, route, region, year, month, day,
+       CASE WHEN route IS NOT NULL THEN replace(key, '.json', '.parquet') END AS output_key
+FROM routed"""
+LATE_ARRIVAL_MONITOR_SQL = RECORDS_SQL + """
+SELECT message_id, record_index, key, event_time, received_at,
+       CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
+FROM records WHERE floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) > 3600"""

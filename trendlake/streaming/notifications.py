@@ -13,7 +13,9 @@ from trendlake.operators.clean import clean_category_rows
 from trendlake.operators.notifications import distinct_messages, named_snapshots, records_of, with_routes
 from trendlake.plans import inputs
 from trendlake.plans.cleaning import STATUS_COLUMNS, write_clean_categories, write_clean_videos
+from trendlake.plans.notifications import RECORDS_SQL
 from trendlake.plans.serving import publish_serving, serving_table_name
+from trendlake.plans.sql_views import with_views
 from trendlake.schemas import (
     CLEAN_CATEGORY_SCHEMA,
     CLEAN_VIDEO_SCHEMA,
@@ -201,3 +203,30 @@ def triggered_enrich_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     run_arrivals_stream(spark, root, folder, handle)
     return read_or_empty(spark, serving_path, SERVING_SCHEMA).select(*SERVING_COLUMNS)
+
+
+# Reference SQL (DuckDB): the final result of each stream once every notification is consumed.
+DECODE_ARRIVAL_RECORDS_SQL = RECORDS_SQL + "SELECT * FROM records"
+DEDUPE_NOTIFICATIONS_STREAM_SQL = RECORDS_SQL + "SELECT message_id, received_at, deliveries, payload FROM m"
+ARRIVAL_COUNTS_WINDOWED_SQL = RECORDS_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, date_trunc('hour', event_time) + INTERVAL 1 HOUR AS window_end,
+       coalesce(route, 'rejected') AS dataset, count(*) AS records, count(DISTINCT key) AS objects
+FROM routed GROUP BY ALL"""
+SNAPSHOT_READINESS_STREAM_SQL = RECORDS_SQL + """
+, s AS (SELECT region, year, month, day, min(received_at) FILTER (WHERE route = 'videos') AS videos_at,
+               min(received_at) FILTER (WHERE route = 'categories') AS categories_at
+        FROM routed WHERE route IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN videos_at IS NOT NULL AND categories_at IS NOT NULL THEN greatest(videos_at, categories_at) END
+          AS ready_at FROM s"""
+_NAMED = """
+  SELECT DISTINCT region, year, month, day FROM routed
+  WHERE {route} AND region IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL"""
+CLEAN_ON_ARRIVAL_STREAM_SQL = RECORDS_SQL.replace("WITH ", with_views("clean_videos").rstrip() + ",\n", 1) + \
+    ", named AS (" + _NAMED.format(route="route = 'videos'") + ")\n" + \
+    "SELECT v.* FROM clean_videos v JOIN named USING (region, year, month, day)"
+CLEAN_CATEGORIES_ON_ARRIVAL_STREAM_SQL = RECORDS_SQL.replace("WITH ", with_views("clean_categories").rstrip() + ",\n", 1) + \
+    ", named AS (" + _NAMED.format(route="route = 'categories'") + ")\n" + \
+    "SELECT c.* FROM clean_categories c JOIN named USING (region, year, month, day)"
+TRIGGERED_ENRICH_REFRESH_SQL = RECORDS_SQL.replace("WITH ", with_views("serving").rstrip() + ",\n", 1) + \
+    ", named AS (" + _NAMED.format(route="route IS NOT NULL") + ")\n" + \
+    "SELECT s.* FROM serving s JOIN named USING (region, year, month, day)"
