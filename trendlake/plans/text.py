@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trendlake.operators.landing import current_chart_rows
 from trendlake.operators.near_duplicates import near_duplicate_pairs
@@ -18,7 +19,7 @@ TITLE_WORD_PATTERN = r"([\p{L}\p{N}\p{M}]+)"
 DESCRIPTION_WORD_PATTERN = r"([\p{L}\p{N}]+)"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(text: pd.Series) -> pd.Series:
     """Unicode NFC normal form of each text (Arrow-batched)."""
     return text.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else t)
