@@ -56,7 +56,7 @@ def _earlier_partial(n_regions: int):
             for start in range(0, len(pdf), _CHUNK):
                 ris = pdf["ris"].iloc[start:start + _CHUNK]
                 days = pdf["days"].iloc[start:start + _CHUNK]
-                d = np.full((len(ris), n_regions), np.inf)
+                d = np.full((len(ris), n_regions), np.nan)
                 for row, (r, t) in enumerate(zip(ris, days)):
                     d[row, np.asarray(r, dtype=np.int64)] = np.asarray(t, dtype=np.float64)
                 total += (d[:, :, None] < d[:, None, :]).sum(axis=0)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from trendlake.plans import categories, channels, charts, cleaning, ingest, notifications, serving
+    from trendlake.plans import categories, channels, charts, cleaning, ingest, network, notifications, serving, text, videos
     from trendlake.streaming import notifications as streams
 
     return {
@@ -63,4 +63,9 @@ def oracle_queries() -> dict[str, str]:
         "clean_on_arrival_stream": streams.CLEAN_ON_ARRIVAL_STREAM_SQL,
         "clean_categories_on_arrival_stream": streams.CLEAN_CATEGORIES_ON_ARRIVAL_STREAM_SQL,
         "triggered_enrich_refresh": streams.TRIGGERED_ENRICH_REFRESH_SQL,
+        "region_overlap": network.REGION_OVERLAP_SQL,
+        "tag_frequency": text.TAG_FREQUENCY_SQL,
+        "hashtag_counts": text.HASHTAG_COUNTS_SQL,
+        "title_word_counts": text.TITLE_WORD_COUNTS_SQL,
+        "video_latest_stats": videos.VIDEO_LATEST_STATS_SQL,
     }

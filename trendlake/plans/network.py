@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trendlake.operators.ranking import global_rank
 from trendlake.operators.region_matrix import earlier_counts, region_index, shared_counts
 from trendlake.plans import inputs
+from trendlake.plans.sql_views import with_views
 from trendlake.session import checkpointed
 
 
@@ -110,6 +111,18 @@ def region_influence_rank(spark: SparkSession, root: str, damping: float = 0.85)
     b = index.select(F.col("region").alias("region_b"), F.col("ri").alias("j"))
     edges = weights.join(a, "region_a").join(b, "region_b").select("i", "j", F.col("w").cast("double").alias("w"))
     scores = pagerank(edges, n, damping).join(index.withColumnRenamed("ri", "i"), "i")
-    ranked = global_rank(scores.select("region", F.col("v").alias("rank")),
-                         [F.col("rank").desc(), F.col("region")], rank_name="position")
+    # Scores equal in exact arithmetic differ in their last bits; order on 12 decimals.
+    scored = scores.select("region", F.col("v").alias("rank"), F.round("v", 12).alias("_order"))
+    ranked = global_rank(scored, [F.col("_order").desc(), F.col("region")], rank_name="position")
     return ranked.select("region", "rank", "position")
+
+
+# Reference SQL (DuckDB) for the region overlap result.
+REGION_OVERLAP_SQL = with_views("items") + """
+, s AS (SELECT DISTINCT region, id FROM items),
+  n AS (SELECT region, count(*) AS n FROM s GROUP BY region)
+SELECT a.region AS region_a, b.region AS region_b, count(*) AS shared,
+       CAST(count(*) AS DOUBLE) / (any_value(na.n) + any_value(nb.n) - count(*)) AS jaccard
+FROM s a JOIN s b ON a.id = b.id AND a.region < b.region
+JOIN n na ON na.region = a.region JOIN n nb ON nb.region = b.region
+GROUP BY a.region, b.region"""

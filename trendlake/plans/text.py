@@ -13,6 +13,7 @@ from trendlake.operators.landing import current_chart_rows
 from trendlake.operators.near_duplicates import near_duplicate_pairs
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
+from trendlake.plans.sql_views import with_views
 
 HASHTAG_PATTERN = r"(#[\p{L}\p{N}_]+)"
 TITLE_WORD_PATTERN = r"([\p{L}\p{N}\p{M}]+)"
@@ -64,3 +65,19 @@ def reupload_near_duplicates(spark: SparkSession, root: str, threshold: float =
                   .where(F.size("words") >= min_words)
                   .select("id", "channel_id", F.array_sort(F.array_distinct("words")).alias("words")))
     return near_duplicate_pairs(docs, threshold)
+
+
+# Reference SQL (DuckDB) for the results of the jobs above.
+TAG_FREQUENCY_SQL = with_views("cur_rows") + """
+, t AS (SELECT id, region, lower(trim(unnest(snippet.tags))) AS tag FROM cur_rows)
+SELECT tag, count(DISTINCT id) AS videos, count(DISTINCT region) AS regions FROM t WHERE tag <> '' GROUP BY tag"""
+HASHTAG_COUNTS_SQL = with_views("clean_videos") + """
+, h AS (SELECT DISTINCT region, id, lower(unnest(regexp_extract_all(snippet_description, '#[\\pL\\pN_]+'))) AS hashtag
+        FROM clean_videos)
+SELECT region, hashtag, count(*) AS videos FROM h GROUP BY ALL"""
+TITLE_WORD_COUNTS_SQL = with_views("clean_videos") + """
+, t AS (SELECT region, id, min(snippet_title) AS title FROM clean_videos GROUP BY ALL),
+  w AS (SELECT DISTINCT region, id, unnest(regexp_extract_all(lower(nfc_normalize(title)), '[\\pL\\pN\\pM]+')) AS word FROM t),
+  c AS (SELECT region, word, count(*) AS videos FROM w GROUP BY ALL)
+SELECT region, CAST(row_number() OVER (PARTITION BY region ORDER BY videos DESC, word) AS INTEGER) AS rank, word, videos
+FROM c QUALIFY rank <= 20"""

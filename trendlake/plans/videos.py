@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from trendlake.functions import strict_long
 from trendlake.plans import inputs
+from trendlake.plans.sql_views import strict_long_sql
 from trendlake.session import lake_path
 from trendlake.sinks import merge_by_key, read_or_empty
 
@@ -56,3 +57,17 @@ def video_latest_stats(spark: SparkSession, root: str) -> DataFrame:
                  combine={"first_seen": F.min, "snapshots": F.max})
     stored = read_or_empty(spark, path, updates.schema.add("_bucket", T.IntegerType()))
     return stored.select(*LATEST_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the stored table after one run over all landings.
+VIDEO_LATEST_STATS_SQL = f"""
+WITH r AS (
+  SELECT id, region, year, month, day, position, fetched_at, snippet.channelId AS channel_id, snippet.title AS title,
+         snippet.categoryId AS category_id, {strict_long_sql('statistics.viewCount')} AS views,
+         {strict_long_sql('statistics.likeCount')} AS likes, {strict_long_sql('statistics.commentCount')} AS comments
+  FROM chart_entries),
+  w AS (SELECT *, min(fetched_at) OVER (PARTITION BY id) AS first_seen,
+               count(DISTINCT (region, year, month, day)) OVER (PARTITION BY id) AS snapshots
+        FROM r
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, views DESC NULLS LAST, region, position) = 1)
+SELECT id, channel_id, title, category_id, views, likes, comments, first_seen, fetched_at AS last_seen, snapshots FROM w"""
