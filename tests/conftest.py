@@ -22,7 +22,7 @@ def spark():
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
-               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"))
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="trendlake-test-"))

@@ -41,7 +41,7 @@ def calendar_date(c) -> Column:
 
 def served_date_text(c) -> Column:
     """Publish date as served: ``yyyy-MM-dd`` text of :func:`calendar_date`."""
-    return F.date_format(calendar_date(c), "yyyy-MM-dd")
+    return calendar_date(c).cast("string")
 
 
 def snapshot_date(year="year", month="month", day="day") -> Column:

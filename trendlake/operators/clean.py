@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators.landing import current_chart_rows, current_landing
+from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows, current_landing
 from trendlake.schemas import CLEAN_VIDEO_COLUMNS, CLEAN_VIDEO_FIELDS, SNAPSHOT
 
 
@@ -43,9 +43,9 @@ def clean_video_rows(entries: DataFrame) -> DataFrame:
     Values are copied unchanged (nulls kept, text not trimmed); repeats of an id
     inside a landing stay, copies of a row count once.
     """
-    rows = current_chart_rows(entries)
     fields = [F.col(path).alias(snake_path(path)) for path in CLEAN_VIDEO_FIELDS]
-    return rows.select(*fields, *SNAPSHOT).select(*CLEAN_VIDEO_COLUMNS)
+    projected = entries.select(*LANDING_COLUMNS, *fields)
+    return current_chart_rows(projected).select(*CLEAN_VIDEO_COLUMNS)
 
 
 def current_envelopes(lists: DataFrame) -> DataFrame:
@@ -81,15 +81,6 @@ def envelope_status(lists: DataFrame) -> DataFrame:
         F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("rows"))
 
 
-def video_status(entries: DataFrame) -> DataFrame:
-    """Cleaner outcome per current video landing: 200 and the number of clean rows."""
-    rows = current_chart_rows(entries)
-    return (rows.groupBy(*SNAPSHOT, "run_id").agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit("trending-videos").alias("dataset"), *SNAPSHOT, "run_id",
-                        F.lit(200).alias("response_code"), F.lit("Processed successfully").alias("msg"),
-                        "rows"))
-
-
 FILL_TEXT_COLUMNS = [
     "id", "snippet_published_at", "snippet_channel_id", "snippet_title",
     "snippet_description", "snippet_category_id", "snippet_default_language",

@@ -37,6 +37,11 @@ def current_landing(df: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
     return df.join(winners, [*snapshot, "fetched_at", "run_id"], "left_semi")
 
 
+# Columns that identify a chart row's landing; project them with the fields a job
+# needs before calling :func:`current_chart_rows`, so the scan reads nothing else.
+LANDING_COLUMNS = [*SNAPSHOT, "run_id", "fetched_at", "position"]
+
+
 def current_chart_rows(entries: DataFrame) -> DataFrame:
     """Chart rows of current landings with copies (same snapshot, run, position) removed."""
     return current_landing(entries).dropDuplicates([*SNAPSHOT, "run_id", "position"])
@@ -49,11 +54,11 @@ def chart_items(entries: DataFrame) -> DataFrame:
     rows after copies are removed, and the other attributes come from the row at
     the smallest position.  ``date`` is the snapshot's calendar date.
     """
-    rows = current_chart_rows(entries).select(
-        *SNAPSHOT, "id", "position",
+    rows = current_chart_rows(entries.select(
+        *LANDING_COLUMNS, "id",
         strict_long("statistics.viewCount").alias("views"),
         F.col("snippet.channelId").alias("channel_id"),
-        F.col("snippet.title").alias("title"))
+        F.col("snippet.title").alias("title")))
     first = F.min(F.struct("position", "views", "channel_id", "title")).alias("_first")
     return (rows.groupBy(*SNAPSHOT, "id")
                 .agg(first, F.count(F.lit(1)).cast("int").alias("appearances"))

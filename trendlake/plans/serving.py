@@ -11,12 +11,6 @@ from trendlake.functions import calendar_date, served_date_text, strict_long, ut
 from trendlake.operators.enrich import dropped_videos, serving_rows
 from trendlake.operators.joins import bounded_side
 from trendlake.plans import inputs
-from trendlake.plans.cleaning import (
-    clean_categories_path,
-    clean_trending_videos,
-    clean_video_categories,
-    clean_videos_path,
-)
 from trendlake.schemas import (
     CLEAN_CATEGORY_SCHEMA,
     CLEAN_VIDEO_SCHEMA,
@@ -47,7 +41,9 @@ def publish_serving(spark: SparkSession, rows: DataFrame, path: str, table: str,
     replace_snapshots(conformed, path, cleared=cleared, compression="snappy")
     register_partitioned_table(spark, table, path, SERVING_SCHEMA)
     append_rows(drift.withColumn("recorded_at", F.current_timestamp()), drift_log)
-    return spark.table(table).select(*SERVING_COLUMNS)
+    # The registered table's files, read by path: the same rows as spark.table(table)
+    # without resolving every partition through the catalog.
+    return read_or_empty(spark, path, SERVING_SCHEMA).select(*SERVING_COLUMNS)
 
 
 def enrich_from_layers(spark: SparkSession, videos_path: str, categories_path: str,
@@ -59,16 +55,16 @@ def enrich_from_layers(spark: SparkSession, videos_path: str, categories_path: s
 
 
 def enrich_serving_table(spark: SparkSession, root: str) -> DataFrame:
-    """Clean both datasets, join them per snapshot and publish the serving table.
+    """Join each snapshot's current videos to its categories and publish the serving table.
 
+    Both clean sides are derived from the landed tables inside one plan (scan,
+    current landing, flatten, join, write), so the serving table costs a single
+    partitioned write; the clean layers themselves are written by the clean jobs.
     Returns the serving table read back through the catalog.
     """
-    clean_trending_videos(spark, root)
-    clean_video_categories(spark, root)
-    return enrich_from_layers(
-        spark, clean_videos_path(spark, root), clean_categories_path(spark, root),
-        lake_path(spark, root, "serving", "trending-videos"), serving_table_name(root),
-        lake_path(spark, root, "audit", "serving_drift"))
+    rows = serving_rows(inputs.clean_videos(spark, root), inputs.clean_categories(spark, root))
+    return publish_serving(spark, rows, lake_path(spark, root, "serving", "trending-videos"),
+                           serving_table_name(root), lake_path(spark, root, "audit", "serving_drift"))
 
 
 def dropped_video_report(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators.landing import current_chart_rows
+from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows
 from trendlake.operators.near_duplicates import near_duplicate_pairs
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
@@ -28,8 +28,9 @@ def nfc(text: pd.Series) -> pd.Series:
 
 def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Distinct trending videos and regions per tag (trimmed, lower-cased, empty tags ignored)."""
-    rows = current_chart_rows(inputs.chart_entries(spark, root))
-    tags = rows.select("id", "region", F.explode("snippet.tags").alias("tag"))
+    entries = inputs.chart_entries(spark, root)
+    rows = current_chart_rows(entries.select(*LANDING_COLUMNS, "id", F.col("snippet.tags").alias("tags")))
+    tags = rows.select("id", "region", F.explode("tags").alias("tag"))
     tags = tags.select("id", "region", F.lower(F.trim("tag")).alias("tag")).where(F.col("tag") != "")
     return tags.groupBy("tag").agg(F.count_distinct("id").alias("videos"),
                                    F.count_distinct("region").alias("regions"))

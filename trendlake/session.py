@@ -35,7 +35,7 @@ def build_session(master: str | None = None, app_name: str = "trendlake",
         # write fans out to one folder per snapshot.  Clusters keep Spark's sizes.
         builder = (builder
                    .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "16k")
-                   .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m"))
+                   .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8m"))
     return builder.getOrCreate()
 
 
