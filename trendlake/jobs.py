@@ -13,7 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans import (
-    categories, channels, charts, cleaning, ingest, models, network, notifications, refresh, serving, sketches,
+    categories, channels, charts, cleaning, incremental, ingest, models, network, notifications, refresh, serving,
+    sketches,
     text, videos,
 )
 from trendlake.streaming import notifications as streams
@@ -25,6 +26,7 @@ JOBS: dict[str, Job] = {
     "clean_video_categories": cleaning.clean_video_categories,
     "fill_default_values": cleaning.fill_default_values,
     "enrich_serving_table": serving.enrich_serving_table,
+    "incremental_enrich_bookmark": incremental.incremental_enrich_bookmark,
     "dropped_video_report": serving.dropped_video_report,
     "category_id_repair_candidates": serving.category_id_repair_candidates,
     "count_cast_failures": serving.count_cast_failures,

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 
 def oracle_queries() -> dict[str, str]:
-    from trendlake.plans import categories, channels, charts, cleaning, ingest, network, notifications, serving, text, videos
+    from trendlake.plans import (
+        categories, channels, charts, cleaning, incremental, ingest, network, notifications, serving, text, videos,
+    )
     from trendlake.streaming import notifications as streams
 
     return {
@@ -16,6 +18,7 @@ def oracle_queries() -> dict[str, str]:
         "clean_video_categories": cleaning.CLEAN_VIDEO_CATEGORIES_SQL,
         "fill_default_values": cleaning.FILL_DEFAULT_VALUES_SQL,
         "enrich_serving_table": serving.ENRICH_SERVING_TABLE_SQL,
+        "incremental_enrich_bookmark": incremental.INCREMENTAL_ENRICH_BOOKMARK_SQL,
         "dropped_video_report": serving.DROPPED_VIDEO_REPORT_SQL,
         "category_id_repair_candidates": serving.CATEGORY_ID_REPAIR_CANDIDATES_SQL,
         "count_cast_failures": serving.COUNT_CAST_FAILURES_SQL,
