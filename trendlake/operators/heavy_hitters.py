@@ -8,12 +8,18 @@ exact bounds on misses.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; pickling them by value means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _reduce(counts: pd.Series, k: int) -> pd.Series:
     """Misra-Gries reduction: subtract the (k+1)-th largest count, keep positive ones."""

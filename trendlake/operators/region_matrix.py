@@ -8,13 +8,20 @@ row per region pair and task, whatever the number of videos.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Functions of this module run inside Python tasks; pickling them by value means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 # Region codes are two-letter; the dense matrices are sized by the regions present.
 MAX_REGIONS = 4096
 _CHUNK = 256

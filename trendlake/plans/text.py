@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,6 +17,10 @@ from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
 from trendlake.plans.sql_views import with_views
 
+# Functions of this module run inside Python tasks; pickling them by value means
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HASHTAG_PATTERN = r"(#[\p{L}\p{N}_]+)"
 TITLE_WORD_PATTERN = r"([\p{L}\p{N}\p{M}]+)"
 DESCRIPTION_WORD_PATTERN = r"([\p{L}\p{N}]+)"

@@ -59,13 +59,18 @@ def workspace(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Version of the stored layers' layout; layers written under another version are never reused.
+LAYOUT_VERSION = "2"
+
+
 def lake_path(spark: SparkSession, source_root: str, *parts: str) -> str:
     """Folder of a stored layer derived from the tables under ``source_root``.
 
     The folder is keyed by the source so that layers built from different inputs
     never mix; rebuilding from the same input replaces the same folder.
     """
-    digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
+    key = f"{LAYOUT_VERSION}:{source_root.rstrip('/')}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return "/".join([workspace(spark), "trendlake", digest, *parts])
 
 
