@@ -9,7 +9,8 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     from trendlake.plans import (
-        categories, channels, charts, cleaning, incremental, ingest, network, notifications, serving, text, videos,
+        categories, channels, charts, cleaning, incremental, ingest, network, notifications, refresh, serving, text,
+        videos,
     )
     from trendlake.streaming import notifications as streams
 
@@ -19,6 +20,7 @@ def oracle_queries() -> dict[str, str]:
         "fill_default_values": cleaning.FILL_DEFAULT_VALUES_SQL,
         "enrich_serving_table": serving.ENRICH_SERVING_TABLE_SQL,
         "incremental_enrich_bookmark": incremental.INCREMENTAL_ENRICH_BOOKMARK_SQL,
+        "end_to_end_refresh": refresh.END_TO_END_REFRESH_SQL,
         "dropped_video_report": serving.DROPPED_VIDEO_REPORT_SQL,
         "category_id_repair_candidates": serving.CATEGORY_ID_REPAIR_CANDIDATES_SQL,
         "count_cast_failures": serving.COUNT_CAST_FAILURES_SQL,

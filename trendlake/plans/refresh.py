@@ -10,8 +10,9 @@ from trendlake.operators.clean import snake_path
 from trendlake.operators.replies import follow_chains
 from trendlake.plans import inputs
 from trendlake.plans.cleaning import write_clean_categories, write_clean_videos
-from trendlake.plans.ingest import land_raw_documents
+from trendlake.plans.ingest import CHAINS_SQL, land_raw_documents
 from trendlake.plans.serving import enrich_from_layers, serving_table_name
+from trendlake.plans.sql_views import calendar_date_sql, strict_long_sql
 from trendlake.schemas import (
     CATEGORIES_DATASET,
     CATEGORY_ENVELOPE_SCHEMA,
@@ -75,3 +76,37 @@ def end_to_end_refresh(spark: SparkSession, root: str) -> DataFrame:
                               lake_path(spark, root, "e2e", "serving", "trending-videos"),
                               serving_table_name(root + "#e2e"),
                               lake_path(spark, root, "e2e", "audit", "serving_drift"))
+
+
+# Reference SQL (DuckDB): serving rows from the landed chains, the latest landed run per dataset and snapshot.
+END_TO_END_REFRESH_SQL = CHAINS_SQL + f"""
+, landed AS (
+    SELECT run_id, resource, region,
+           strftime(timezone('UTC', coalesce(first_chain, first_any)), '%Y') AS year,
+           strftime(timezone('UTC', coalesce(first_chain, first_any)), '%m') AS month,
+           strftime(timezone('UTC', coalesce(first_chain, first_any)), '%d') AS day
+    FROM status WHERE landed
+    QUALIFY row_number() OVER (PARTITION BY resource, region, year, month, day ORDER BY run_id DESC) = 1),
+  pages AS (SELECT c.*, l.year, l.month, l.day FROM chain c JOIN landed l USING (run_id, resource, region)),
+  vitems AS (SELECT region, year, month, day, unnest(CAST(json_extract(body, '$.items') AS JSON[])) AS item
+             FROM pages WHERE resource = 'videos'),
+  v AS (SELECT region, year, month, day, json_extract_string(item, '$.id') AS id,
+               json_extract_string(item, '$.snippet.publishedAt') AS pub,
+               json_extract_string(item, '$.snippet.channelId') AS channelid,
+               json_extract_string(item, '$.snippet.title') AS title,
+               json_extract_string(item, '$.snippet.description') AS description,
+               json_extract_string(item, '$.snippet.categoryId') AS category,
+               json_extract_string(item, '$.snippet.defaultLanguage') AS defaultlanguage,
+               json_extract_string(item, '$.statistics.viewCount') AS vc,
+               json_extract_string(item, '$.statistics.likeCount') AS lc,
+               json_extract_string(item, '$.statistics.commentCount') AS cc
+        FROM vitems),
+  citems AS (SELECT region, year, month, day, unnest(CAST(json_extract(body, '$.items') AS JSON[])) AS item
+             FROM pages WHERE resource = 'videoCategories' AND k = 0),
+  c AS (SELECT region, year, month, day, json_extract_string(item, '$.id') AS category_id,
+               json_extract_string(item, '$.snippet.title') AS category_title FROM citems)
+SELECT v.id, strftime({calendar_date_sql('v.pub')}, '%Y-%m-%d') AS publishedat, v.channelid, v.title, v.description,
+       v.defaultlanguage, {strict_long_sql('v.vc')} AS viewcount, {strict_long_sql('v.lc')} AS likecount,
+       {strict_long_sql('v.cc')} AS commentcount, v.region, v.year, v.month, v.day, c.category_id, c.category_title
+FROM v JOIN c ON v.category = c.category_id AND v.region = c.region AND v.year = c.year AND v.month = c.month
+ AND v.day = c.day"""
