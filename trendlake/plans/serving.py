@@ -141,7 +141,7 @@ def snapshot_coverage(spark: SparkSession, root: str, year: str = "2024", month:
     including snapshots with no data at all.
     """
     first = F.make_date(F.lit(int(year)), F.lit(int(month)), F.lit(1))
-    month_days = F.filter(F.sequence(first, F.last_day(first)), lambda d: F.lit(True))
+    month_days = F.sequence(first, F.last_day(first))
     grid = (spark.createDataFrame([(r,) for r in REGIONS], "region string")
                  .select("region", F.explode(month_days).alias("d"))
                  .select("region", F.date_format("d", "dd").alias("day")))
