@@ -7,7 +7,7 @@ before the shuffle instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import global_rank
@@ -26,14 +26,19 @@ def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 
 def channel_daily_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per channel and day: chart slots, regions, and the summed best views of its videos."""
-    items = inputs.items(spark, root)
-    slots = items.groupBy("channel_id", "date").agg(
-        F.count(F.lit(1)).alias("slots"), F.count_distinct("region").alias("regions"))
-    per_video = items.groupBy("channel_id", "date", "id").agg(F.max("views").alias("_v"))
-    views = per_video.groupBy("channel_id", "date").agg(F.sum("_v").alias("views"))
-    return (slots.join(views, ["channel_id", "date"], "left")
-                 .select("channel_id", F.col("date").alias("day"), "slots", "regions", "views"))
+    """Per channel and day: chart slots, regions, and the summed best views of its videos.
+
+    One pass over the items: a window over (channel, day, video), at most one row
+    per region, marks each video's best views once, then one grouping per
+    channel and day yields all three totals.
+    """
+    items = inputs.items(spark, root).select("channel_id", "date", "id", "region", "views")
+    per_video = Window.partitionBy("channel_id", "date", "id")
+    marked = (items.withColumn("_best", F.max("views").over(per_video))
+                   .withColumn("_first", F.row_number().over(per_video.orderBy("region")) == 1))
+    return (marked.groupBy("channel_id", F.col("date").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("slots"), F.count_distinct("region").alias("regions"),
+                       F.sum(F.when(F.col("_first"), F.col("_best"))).alias("views")))
 
 
 def channel_region_footprint(spark: SparkSession, root: str, month_days: int = 31) -> DataFrame:
