@@ -43,6 +43,16 @@ def latest_video_stats(entries: DataFrame) -> DataFrame:
                          F.col("_w._r").alias("_region"), F.col("_w._p").alias("_position"))
 
 
+def merge_latest(updates: DataFrame, path: str) -> None:
+    """Merge per-id rows of :func:`latest_video_stats` into the table at ``path``.
+
+    The newer ``last_seen`` wins (then more views, then the smaller position);
+    ``first_seen`` keeps the earliest value and ``snapshots`` the largest.
+    """
+    prefer = [F.col("last_seen"), ~F.col("_views_null"), -F.col("_neg_views"), -F.col("_position")]
+    merge_by_key(updates, path, ["id"], prefer=prefer, combine={"first_seen": F.min, "snapshots": F.max})
+
+
 def video_latest_stats(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each video's latest observed attributes and counts into a table keyed by id.
 
@@ -52,9 +62,7 @@ def video_latest_stats(spark: SparkSession, root: str) -> DataFrame:
     """
     path = lake_path(spark, root, "state", "video_latest_stats")
     updates = latest_video_stats(inputs.chart_entries(spark, root))
-    prefer = [F.col("last_seen"), ~F.col("_views_null"), -F.col("_neg_views"), -F.col("_position")]
-    merge_by_key(updates, path, ["id"], prefer=prefer,
-                 combine={"first_seen": F.min, "snapshots": F.max})
+    merge_latest(updates, path)
     stored = read_or_empty(spark, path, updates.schema.add("_bucket", T.IntegerType()))
     return stored.select(*LATEST_COLUMNS)
 
