@@ -3,6 +3,7 @@
 from trendlake.functions.columns import (
     calendar_date,
     form_decode,
+    item_count,
     output_key,
     parse_utc_instant,
     path_segment,
@@ -17,7 +18,7 @@ from trendlake.functions.columns import (
 )
 
 __all__ = [
-    "calendar_date", "form_decode", "output_key", "parse_utc_instant", "path_segment", "request_url",
+    "calendar_date", "form_decode", "item_count", "output_key", "parse_utc_instant", "path_segment", "request_url",
     "route_of_key", "served_date_text", "snapshot_date", "strict_long", "utc_date", "utc_hour",
     "with_page_token",
 ]

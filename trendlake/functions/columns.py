@@ -122,3 +122,9 @@ def with_page_token(url, token) -> Column:
     url = _col(url)
     token = _col(token)
     return F.when(token.isNotNull() & (token != ""), F.concat(url, F.lit("&pageToken="), token)).otherwise(url)
+
+
+def item_count(c) -> Column:
+    """Number of elements of an array, 0 when the array is null (in any ANSI setting)."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.size(c)).otherwise(F.lit(0))

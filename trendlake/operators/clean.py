@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from trendlake.functions import item_count
 from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows, current_landing
 from trendlake.schemas import CLEAN_VIDEO_COLUMNS, CLEAN_VIDEO_FIELDS, SNAPSHOT
 
@@ -78,7 +79,7 @@ def envelope_status(lists: DataFrame) -> DataFrame:
         F.lit("video-categories").alias("dataset"), *SNAPSHOT, "run_id",
         F.when(ok, 200).otherwise(500).alias("response_code"),
         F.when(ok, F.lit("Processed successfully")).otherwise(F.lit("Envelope has no items")).alias("msg"),
-        F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("rows"))
+        item_count("items").cast("long").alias("rows"))
 
 
 FILL_TEXT_COLUMNS = [

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions import item_count
 from trendlake.operators.clean import (
     clean_category_rows,
     clean_video_rows,
@@ -72,7 +73,7 @@ def write_clean_categories(lists: DataFrame, path: str, status_log: str) -> Data
     """
     spark = lists.sparkSession
     envelopes = current_envelopes(lists)
-    empty = envelopes.where(F.coalesce(F.size("items"), F.lit(0)) <= 0).select(*SNAPSHOT)
+    empty = envelopes.where(item_count("items") <= 0).select(*SNAPSHOT)
     replace_snapshots(clean_category_rows(lists), path, cleared=empty)
     status = envelope_status(lists).select(*STATUS_COLUMNS)
     append_rows(status.withColumn("recorded_at", F.current_timestamp()), status_log)

@@ -7,7 +7,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.functions import calendar_date, served_date_text, strict_long, utc_date, snapshot_date
+from trendlake.functions import item_count, served_date_text, snapshot_date, strict_long, utc_date
 from trendlake.operators.enrich import dropped_videos, serving_rows
 from trendlake.operators.joins import bounded_side
 from trendlake.plans import inputs
@@ -121,7 +121,7 @@ def landing_audit(spark: SparkSession, root: str) -> DataFrame:
 
     videos = audit(inputs.chart_entries(spark, root), "trending-videos", F.count(F.lit(1)))
     lists = inputs.category_lists(spark, root).dropDuplicates([*SNAPSHOT, "run_id"])
-    cats = audit(lists, "video-categories", F.sum(F.coalesce(F.size("items"), F.lit(0))).cast("long"))
+    cats = audit(lists, "video-categories", F.sum(item_count("items")).cast("long"))
     landings = videos.unionByName(cats)
     best = (landings.groupBy("dataset", *SNAPSHOT)
                     .agg(F.max(F.struct("fetched_at", "run_id")).alias("_b"))
