@@ -38,3 +38,25 @@ def global_rank(df: DataFrame, order: list[Column], rank_name: str = "rank",
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
     out = local.join(F.broadcast(offsets), "_pid")
     return out.withColumn(rank_name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_offset", "_local")
+
+
+def rank_within_groups(df: DataFrame, group: list[str], order: list[Column], rank_name: str = "rank",
+                       partitions: int | None = None) -> DataFrame:
+    """1-based position of each row inside its group, without gathering a group in one task.
+
+    Rows are range-partitioned on (group, order), so a large group spans several
+    consecutive partitions.  Rows are numbered inside each (partition, group)
+    piece and shifted by the sizes of the group's pieces in earlier partitions;
+    only one count per piece reaches the offset table.  (group, order) must be
+    unique for the ranks to be unique.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(g) for g in group]
+    ranged = checkpointed(df.repartitionByRange(n, *keys, *order).withColumn("_pid", F.spark_partition_id()))
+    pieces = ranged.groupBy(*group, "_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = pieces.select(*group, "_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *group).orderBy(*order)))
+    out = local.join(offsets, [*group, "_pid"])
+    return out.withColumn(rank_name, (F.col("_offset") + F.col("_local")).cast("int")).drop("_pid", "_offset", "_local")

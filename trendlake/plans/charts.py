@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trendlake.functions import calendar_date, parse_utc_instant
 from trendlake.functions.columns import snapshot_date
-from trendlake.operators.ranking import top_n_per_group
+from trendlake.operators.ranking import rank_within_groups, top_n_per_group
 from trendlake.plans import inputs
 from trendlake.plans.sql_views import SNAPSHOT_DATE_SQL, calendar_date_sql, with_views
 from trendlake.schemas import SNAPSHOT
@@ -103,9 +103,9 @@ def chart_churn(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranked_items(spark: SparkSession, root: str) -> DataFrame:
+    """Items with their 1-based rank in the snapshot's chart, by position."""
     items = inputs.items(spark, root)
-    w = Window.partitionBy(*SNAPSHOT).orderBy("position", "id")
-    return items.withColumn("rank", F.row_number().over(w).cast("int"))
+    return rank_within_groups(items, SNAPSHOT, [F.col("position"), F.col("id")])
 
 
 def rank_movement(spark: SparkSession, root: str) -> DataFrame:
