@@ -26,8 +26,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no bucket in 1 of 38,000 cases: (1 - 0.8 ** ROWS) ** BANDS.
 BANDS, ROWS = 20, 4
-#: Words that a task hashes at a time.
-WORDS_AT_ONCE = 25_000
+#: Words that a task hashes at a time, few enough for the processor's cache, and that it sketches at a time.
+HASHED_WORDS, SKETCHED_WORDS = 10_000, 100_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -66,8 +66,8 @@ def run_hashes(texts: list[list[str]], size: int) -> np.ndarray:
 def shingle_units(texts: list[list[str]]) -> list[np.ndarray]:
     """For each text, which must have words, one hash for each occurrence of each shingle, sorted by shingle."""
     overlap = SHINGLE_WORDS - 1
-    parts = [words[at:at + WORDS_AT_ONCE + overlap] for words in texts for at in range(0, max(1, len(words) - overlap), WORDS_AT_ONCE)]
-    hashes = np.concatenate([run_hashes(group, SHINGLE_WORDS) for group in by_size(parts)])
+    parts = [words[at:at + HASHED_WORDS + overlap] for words in texts for at in range(0, max(1, len(words) - overlap), HASHED_WORDS)]
+    hashes = np.concatenate([run_hashes(group, SHINGLE_WORDS) for group in by_size(parts, HASHED_WORDS)])
     units = np.split(hashes, np.cumsum([max(1, len(words) - overlap) for words in texts])[:-1])
     for i, shingles in enumerate(units):
         shingles.sort()
@@ -77,11 +77,11 @@ def shingle_units(texts: list[list[str]]) -> list[np.ndarray]:
     return units
 
 
-def by_size(texts: list[list[str]]) -> Iterator[list[list[str]]]:
-    """Groups of texts in order, each of about ``WORDS_AT_ONCE`` words or one text."""
+def by_size(texts: list[list[str]], most: int) -> Iterator[list[list[str]]]:
+    """Groups of texts in order, each of at most ``most`` words or one text."""
     group, words = [], 0
     for text in texts:
-        if group and words + len(text) > WORDS_AT_ONCE:
+        if group and words + len(text) > most:
             yield group
             group, words = [], 0
         group.append(text)
@@ -102,15 +102,17 @@ def dart_signatures(units: list[np.ndarray], coordinates: int, more: float = 1.0
     hit, clock, thrown = np.concatenate(units), np.zeros(len(text)), 0
     darts, times, places = [], [], []
     while len(hit):
-        thrown += 1
-        throws = mixed(hit + ODD * np.full(1, thrown, np.uint64))
-        clock = clock - np.log(((throws >> np.uint64(11)) + 0.5) / float(1 << 53))
-        early = np.flatnonzero(clock < limit[text])
-        hit, clock, text, throws = hit[early], clock[early], text[early], throws[early]
-        darts.append(throws)
-        times.append(clock)
+        step = max(1, 4096 // len(hit))  # few units are left: throw several darts at each
+        throws = mixed(hit[:, None] + ODD * np.arange(thrown + 1, thrown + step + 1, dtype=np.uint64))
+        at = clock[:, None] - np.cumsum(np.log(((throws >> np.uint64(11)) + 0.5) / float(1 << 53)), axis=1)
+        thrown += step
+        row, column = np.nonzero(at < limit[text][:, None])
+        darts.append(throws[row, column])
+        times.append(at[row, column])
         # The time comes from a dart's leading bits, the coordinate from the last eleven.
-        places.append(text * coordinates + ((throws & np.uint64(2047)) * np.uint64(coordinates) >> np.uint64(11)).astype(np.int64))
+        places.append(text[row] * coordinates + ((darts[-1] & np.uint64(2047)) * np.uint64(coordinates) >> np.uint64(11)).astype(np.int64))
+        on = at[:, -1] < limit[text]
+        hit, clock, text = hit[on], at[on, -1], text[on]
     order = np.argsort(-np.concatenate(times))
     signatures = np.zeros(len(units) * coordinates, np.uint64)
     signatures[np.concatenate(places)[order]] = np.concatenate(darts)[order]  # the earliest is written last
@@ -139,7 +141,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for group in by_size([(t or "").lower().split() for t in batch.column(2).to_pylist()]):
+            for group in by_size([(t or "").lower().split() for t in batch.column(2).to_pylist()], SKETCHED_WORDS):
                 rows, at = batch.slice(at, len(group)), at + len(group)
                 nodes = rows.column(1).to_numpy().copy()
                 buckets, kept = [[]] * len(group), [b""] * len(group)
