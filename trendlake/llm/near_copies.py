@@ -7,7 +7,8 @@ probability of their weighted Jaccard similarity.  Bands of coordinates name buc
 
 Texts of a bucket are compared with the bucket's most central text, not with one another, so a
 large group of copies costs as many comparisons as it has members.  Each comparison counts the
-shared shingles exactly.  Texts that miss the centre go on to the next most central one among them.
+shared shingles exactly.  Texts that miss the centre go on to the next most central one among them, for as long as that
+finds copies.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no bucket in 1 of 38,000 cases: (1 - 0.8 ** ROWS) ** BANDS.
 BANDS, ROWS = 20, 4
+#: Further centres are tried while more than this share of the comparisons finds a copy.
+LEAST_YIELD = 0.001
 #: Words that a task hashes at a time, few enough for the processor's cache, and that it sketches at a time.
 HASHED_WORDS, SKETCHED_WORDS = 10_000, 100_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -193,11 +196,11 @@ def link_nodes(sketches: DataFrame, similarity: float) -> DataFrame:
         waiting = stored(waiting, "waiting")
         centres = (waiting.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top"), F.count("*").alias("n"))
                    .where("n > 1").select("bucket", F.col("top.node").alias("centre")))
-        asked = stored(waiting.join(centres, "bucket").where("node != centre"), "asked")
+        asked = waiting.join(centres, "bucket").where("node != centre")
         judged = stored(similar_pairs(asked.select("node", "centre").distinct(), units, similarity), "judged")
         new = judged.where("similar").select("node", "centre")
         links = new if links is None else links.unionByName(new)
-        if new.isEmpty():
+        if new.count() <= LEAST_YIELD * judged.count():
             return links
         waiting = asked.join(judged.where(~F.col("similar")), ["node", "centre"]).select("bucket", "node", "reach")
 
