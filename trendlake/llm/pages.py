@@ -165,6 +165,18 @@ def paired(pairs) -> Iterator[tuple[list, list]]:
             yield from paired(part)
 
 
+def outside_main(node: list) -> set[int]:
+    """Nodes outside the page's main or article elements, if it has any: the best guess for a page without others to align."""
+    inner = [c for c in node[3] if c[0] in ("article", "main") or outside_main(c)]
+    if node[0] in ("article", "main") or not inner:
+        return set()
+    rest, out = [c for c in node[3] if c not in inner], {id(node)}.union(*map(outside_main, inner))
+    while rest:
+        out.add(id(rest[-1]))
+        rest.extend(rest.pop()[3])
+    return out
+
+
 def evidence(outlines: list[list]) -> dict[str, list[int]]:
     """For each container's path, the lengths of varying text and of all text directly in it, over aligned pages."""
     found: dict[str, list[int]] = defaultdict(lambda: [0, 0])
@@ -178,7 +190,7 @@ def evidence(outlines: list[list]) -> dict[str, list[int]]:
 
     for i, page in enumerate(outlines):
         other = outlines[i - 1] if len(outlines) > 1 else None
-        same = {id(x) for x, y in paired(match(page, other)[1]) if x[1] == y[1]} if other else set()
+        same = {id(x) for x, y in paired(match(page, other)[1]) if x[1] == y[1]} if other else outside_main(page)
         walk(page, "", same)
     return found
 
