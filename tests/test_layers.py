@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import shutil
 import tempfile
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import DATA_DIR, duck, rows
 from trendlake.compare import diff
-from trendlake.plans import cleaning, incremental, videos
+from trendlake.plans import cleaning, incremental, serving, videos
 from trendlake.plans.serving import ENRICH_SERVING_TABLE_SQL
 
 
@@ -58,12 +59,46 @@ def test_video_state_merge_is_idempotent_and_never_goes_back(spark, split_entrie
     path_of_full = videos.lake_path(spark, f"{root}/full", "state", "video_latest_stats")
     older = videos.latest_video_stats(videos.inputs.chart_entries(spark, early))
     videos.merge_latest(older, path_of_full)
-    after = rows(spark.read.parquet(path_of_full).select(*videos.LATEST_COLUMNS))
+    after = rows(videos.latest_table(spark, path_of_full, older.schema))
     assert not diff(full, after)
     expected = duck(source).execute(videos.VIDEO_LATEST_STATS_SQL).fetchall()
     assert not diff(after, expected)
 
 
+def test_video_state_counts_the_snapshots_of_disjoint_runs(spark, split_entries):
+    _, source = split_entries
+    entries = spark.read.parquet(f"{source}/chart_entries.parquet")
+    parts = [entries.where(F.col("day") <= "15"), entries.where(F.col("day") > "15")]
+    results = []
+    for order in (parts, parts[::-1]):
+        path = tempfile.mkdtemp(prefix="merged-") + "/table"
+        for part in order:
+            updates = videos.latest_video_stats(part)
+            videos.merge_latest(updates, path)
+        results.append(rows(videos.latest_table(spark, path, updates.schema)))
+    whole = duck(source).execute(videos.VIDEO_LATEST_STATS_SQL).fetchall()
+    assert not diff(results[0], whole)
+    assert not diff(results[1], whole)
+
+
+def test_serving_table_drops_a_snapshot_whose_category_list_becomes_an_error(spark):
+    root = tempfile.mkdtemp(prefix="reland-")
+    for name in ["chart_entries", "category_lists"]:
+        shutil.copy(f"{DATA_DIR}/sf0.001/{name}.parquet", f"{root}/{name}.parquet")
+    first = serving.enrich_serving_table(spark, root)
+    region, day = first.select("region", "day").orderBy("region", "day").first()
+    lists = spark.read.parquet(f"{DATA_DIR}/sf0.001/category_lists.parquet")
+    # Made up for the test: a later landing of the snapshot that holds an error reply.
+    error = (lists.where((F.col("region") == region) & (F.col("day") == day)).limit(1)
+             .withColumn("fetched_at", F.lit(dt.datetime(2024, 12, 1))).withColumn("run_id", F.lit(10 ** 9).cast("long"))
+             .withColumn("items", F.lit(None).cast(lists.schema["items"].dataType)))
+    os.remove(f"{root}/category_lists.parquet")
+    lists.unionByName(error).write.parquet(f"{root}/category_lists.parquet")
+    again = serving.enrich_serving_table(spark, root)
+    assert again.where((F.col("region") == region) & (F.col("day") == day)).isEmpty()
+    assert not again.isEmpty()
+
+
 def test_bookmark_repairs_a_crash_between_write_and_commit(spark, monkeypatch):
     source = f"{DATA_DIR}/sf0.01"
     root = tempfile.mkdtemp(prefix="bookmark-")

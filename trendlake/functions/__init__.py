@@ -13,12 +13,12 @@ from trendlake.functions.columns import (
     snapshot_date,
     strict_long,
     utc_date,
-    utc_hour,
+    utc_hour_start,
     with_page_token,
 )
 
 __all__ = [
     "calendar_date", "form_decode", "item_count", "output_key", "parse_utc_instant", "path_segment", "request_url",
-    "route_of_key", "served_date_text", "snapshot_date", "strict_long", "utc_date", "utc_hour",
+    "route_of_key", "served_date_text", "snapshot_date", "strict_long", "utc_date", "utc_hour_start",
     "with_page_token",
 ]

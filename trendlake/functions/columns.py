@@ -26,7 +26,7 @@ def strict_long(c) -> Column:
     gives null.  A plain cast would accept ``' 12'``, so the shape is checked first.
     """
     c = _col(c)
-    return F.when(c.rlike(r"^[+-]?[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[+-]?[0-9]+\z"), c.try_cast("long"))
 
 
 def calendar_date(c) -> Column:
@@ -36,7 +36,7 @@ def calendar_date(c) -> Column:
     as a calendar date, so no time-zone shift can move it to another day.
     """
     head = F.substring(_col(c), 1, 10)
-    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), head.try_cast("date"))
+    return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), head.try_cast("date"))
 
 
 def served_date_text(c) -> Column:
@@ -54,10 +54,10 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def utc_hour(ts) -> Column:
-    """Hour of the day (0-23) of a timestamp in UTC."""
-    micros = F.unix_micros(_col(ts))
-    return F.floor(F.pmod(micros, F.lit(_MICROS_PER_DAY)) / F.lit(_MICROS_PER_HOUR)).cast("int")
+def utc_hour_start(ts) -> Column:
+    """Start of the UTC hour of a timestamp, whatever the session time zone."""
+    hours = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_HOUR))
+    return F.timestamp_micros(hours * F.lit(_MICROS_PER_HOUR))
 
 
 def parse_utc_instant(c) -> Column:
@@ -67,7 +67,7 @@ def parse_utc_instant(c) -> Column:
     session time zone; an unreadable text gives null.
     """
     c = _col(c)
-    shaped = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z$")
+    shaped = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z\z")
     wall = F.regexp_replace(F.regexp_replace(c, "Z$", ""), "T", " ")
     return F.when(shaped, wall.try_cast("timestamp_ntz"))
 

@@ -23,7 +23,7 @@ def merged_json_schema(df: DataFrame, column: str) -> str:
     return re.sub(r"([<,]\s*)([^:<>,`\s][^:<>,`]*?)(?=: )", r"\1`\2`", ddl)
 
 
-def field_paths(df: DataFrame, key_cols: list[str], column: str, max_depth: int = 32) -> DataFrame:
+def field_paths(df: DataFrame, key_cols: list[str], column: str) -> DataFrame:
     """Every member path of the JSON objects in ``column``, not descending into arrays.
 
     Returns ``key_cols``, ``path`` (dot-joined member names) and ``is_object``.
@@ -33,7 +33,7 @@ def field_paths(df: DataFrame, key_cols: list[str], column: str, max_depth: int
     level = df.select(*key_cols, F.lit(None).cast("string").alias("path"),
                       F.parse_json(F.col(column)).alias("v"))
     found = []
-    for _ in range(max_depth):
+    while True:
         members = level.select(*key_cols, "path",
                                F.explode(F.try_variant_get("v", "$", "map<string, variant>")).alias("k", "v"))
         members = members.select(

@@ -133,12 +133,15 @@ HISTORY_SCHEMA = ("region string, category_id string, title string, assignable b
 def category_title_history(spark: SparkSession, root: str) -> DataFrame:
     """Slowly changing history of category titles, kept as a table partitioned by region.
 
-    Each run recomputes the histories of the regions present in the input and
-    replaces those regions' partitions, so new days merge into the stored table
-    and a rerun changes nothing.
+    The days seen so far are kept as clean category snapshots.  Each run adds or replaces the
+    days of its input and derives the history from all of them, so the order in which days
+    arrive doesn't matter and a rerun changes nothing.
     """
+    days = lake_path(spark, root, "history", "category_days")
+    arrived = inputs.clean_categories(spark, root)
+    replace_snapshots(arrived, days)
     path = lake_path(spark, root, "history", "category_titles")
-    history = title_history(inputs.clean_categories(spark, root))
+    history = title_history(read_or_empty(spark, days, arrived.schema))
     replace_snapshots(history, path, partition_cols=["region"])
     stored = read_or_empty(spark, path, spark.createDataFrame([], HISTORY_SCHEMA).schema)
     return stored.select(*[c.split()[0] for c in HISTORY_SCHEMA.split(", ")])

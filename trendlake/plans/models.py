@@ -58,8 +58,9 @@ def category_from_text_model(spark: SparkSession, root: str) -> DataFrame:
     examples = category_examples(inputs.chart_entries(spark, root), inputs.category_lists(spark, root))
     held = F.substring("id", 1, 1).isin(HELD_OUT_PREFIXES)
     train, test = examples.where(~held), examples.where(held)
-    stages = [StringIndexer(inputCol="label", outputCol="y", handleInvalid="skip")]
-    blocks = []
+    # Only training needs label numbers, so ids whose label no training example has are scored too.
+    indexer = StringIndexer(inputCol="label", outputCol="y").fit(train)
+    stages, blocks = [], []
     for field, weight in FIELD_WEIGHTS.items():
         stages.append(HashingTF(inputCol=field, outputCol=f"{field}_tf", numFeatures=HASHED_FEATURES))
         stages.append(ElementwiseProduct(scalingVec=Vectors.dense([weight] * HASHED_FEATURES),
@@ -67,9 +68,8 @@ def category_from_text_model(spark: SparkSession, root: str) -> DataFrame:
         blocks.append(f"{field}_w")
     stages.append(VectorAssembler(inputCols=blocks, outputCol="features"))
     stages.append(NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial"))
-    model = Pipeline(stages=stages).fit(train)
-    labels = model.stages[0].labels
-    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
+    model = Pipeline(stages=stages).fit(indexer.transform(train))
+    back = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexer.labels)
     return back.transform(model.transform(test)).select("id", "label", "predicted")
 
 

@@ -26,7 +26,7 @@ def region_overlap(spark: SparkSession, root: str) -> DataFrame:
                       (F.col("shared").cast("double") / union.cast("double")).alias("jaccard"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the least node id of its component (label propagation).
 
     Each round gives every node the least label among itself and its neighbours;
@@ -35,7 +35,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 6
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = checkpointed(both)
     labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
         new = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")))
@@ -64,8 +64,7 @@ def _matmul(left: DataFrame, right: DataFrame) -> DataFrame:
     return l.join(r, "k").groupBy("i", "j").agg(F.sum(F.col("lv") * F.col("rv")).alias("v"))
 
 
-def pagerank(weights: DataFrame, n_nodes: int, damping: float = 0.85, tol: float = 1e-10,
-             max_squarings: int = 64) -> DataFrame:
+def pagerank(weights: DataFrame, n_nodes: int, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
     """PageRank of a small weighted graph given as (i, j, w) over node indexes 0..n-1.
 
     Out-weights are normalised per node and dangling nodes spread evenly to all
@@ -88,7 +87,7 @@ def pagerank(weights: DataFrame, n_nodes: int, damping: float = 0.85, tol: float
     m = checkpointed(m)
     start = idx.select("i", F.lit(0).alias("j"), F.lit(1.0 / n_nodes).alias("v"))
     prev = None
-    for _ in range(max_squarings):
+    while True:
         vec = checkpointed(_matmul(m, start).select("i", "v"))
         if prev is not None:
             delta = (vec.join(prev.withColumnRenamed("v", "_p"), "i")
@@ -97,7 +96,6 @@ def pagerank(weights: DataFrame, n_nodes: int, damping: float = 0.85, tol: float
                 return vec
         prev = vec
         m = checkpointed(_matmul(m, m))
-    return prev
 
 
 def region_influence_rank(spark: SparkSession, root: str, damping: float = 0.85) -> DataFrame:

@@ -28,7 +28,7 @@ from trendlake.session import lake_path
 def read_raw_documents(spark: SparkSession, raw_path: str, dataset: str) -> DataFrame:
     """Whole raw documents of one dataset with the snapshot read from each file's path."""
     docs = (spark.read.option("recursiveFileLookup", "true")
-                 .text(f"{raw_path}/dataset={dataset}", wholetext=True)
+                 .text(f"{raw_path}/{dataset}", wholetext=True)
                  .select("value", F.col("_metadata.file_path").alias("file_path"),
                          F.col("_metadata.file_modification_time").alias("fetched_at")))
     return docs.select("value", "file_path", "fetched_at",

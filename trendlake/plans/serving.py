@@ -20,7 +20,7 @@ from trendlake.schemas import (
     SNAPSHOT,
 )
 from trendlake.plans.sql_views import SNAPSHOT_DATE_SQL, calendar_date_sql, strict_long_sql, with_views
-from trendlake.session import lake_path
+from trendlake.session import checkpointed, lake_path
 from trendlake.sinks import append_rows, conform_to_schema, read_or_empty, register_partitioned_table, replace_snapshots
 
 
@@ -51,7 +51,13 @@ def enrich_from_layers(spark: SparkSession, videos_path: str, categories_path: s
     """Join the stored clean layers into the serving table (the enrich step)."""
     videos = read_or_empty(spark, videos_path, CLEAN_VIDEO_SCHEMA)
     cats = read_or_empty(spark, categories_path, CLEAN_CATEGORY_SCHEMA)
-    return publish_serving(spark, serving_rows(videos, cats), serving_path, table, drift_log)
+    return publish_serving(spark, serving_rows(videos, cats), serving_path, table, drift_log,
+                           cleared=served_snapshots(spark, serving_path))
+
+
+def served_snapshots(spark: SparkSession, serving_path: str) -> DataFrame:
+    """Snapshots that the serving table holds now; a run over all inputs clears those it has no rows for."""
+    return checkpointed(read_or_empty(spark, serving_path, SERVING_SCHEMA).select(*SNAPSHOT).distinct())
 
 
 def enrich_serving_table(spark: SparkSession, root: str) -> DataFrame:
@@ -63,8 +69,9 @@ def enrich_serving_table(spark: SparkSession, root: str) -> DataFrame:
     Returns the serving table read back through the catalog.
     """
     rows = serving_rows(inputs.clean_videos(spark, root), inputs.clean_categories(spark, root))
-    return publish_serving(spark, rows, lake_path(spark, root, "serving", "trending-videos"),
-                           serving_table_name(root), lake_path(spark, root, "audit", "serving_drift"))
+    path = lake_path(spark, root, "serving", "trending-videos")
+    return publish_serving(spark, rows, path, serving_table_name(root), lake_path(spark, root, "audit", "serving_drift"),
+                           cleared=served_snapshots(spark, path))
 
 
 def dropped_video_report(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +84,7 @@ def category_id_repair_candidates(spark: SparkSession, root: str) -> DataFrame:
     dropped = dropped_video_report(spark, root).where(F.col("reason") == "unknown_category")
     grouped = dropped.groupBy(*SNAPSHOT, "category_id").agg(F.count(F.lit(1)).alias("rows"))
     trimmed = F.trim(F.col("category_id"))
-    canonical = F.when(trimmed.rlike("^[0-9]+$"),
+    canonical = F.when(trimmed.rlike(r"^[0-9]+\z"),
                        F.regexp_replace(trimmed, "^0+(?=[0-9])", ""))
     keys = bounded_side(inputs.clean_categories(spark, root)
                         .select(*SNAPSHOT, F.col("id").alias("canonical"), F.lit(True).alias("_hit"))

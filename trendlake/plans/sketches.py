@@ -9,7 +9,7 @@ from trendlake.operators.heavy_hitters import heavy_hitters
 from trendlake.plans import inputs
 
 
-def approx_distinct_videos(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_videos(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimates of distinct videos per region and day, and per region overall."""
     items = inputs.items(spark, root).select("region", F.col("date").alias("day"), "id")
     cube = items.rollup("region", "day").agg(

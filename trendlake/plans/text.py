@@ -66,7 +66,7 @@ def reupload_near_duplicates(spark: SparkSession, root: str, threshold: float =
                              min_words: int = 20) -> DataFrame:
     """Pairs of videos on different channels whose descriptions are near copies."""
     clean = inputs.clean_videos(spark, root)
-    per_id = clean.groupBy("id").agg(F.min(F.struct("snippet_description", "snippet_channel_id")).alias("_d"))
+    per_id = clean.where(F.col("snippet_description").isNotNull()).groupBy("id").agg(F.min(F.struct("snippet_description", "snippet_channel_id")).alias("_d"))
     words = F.regexp_extract_all(F.lower(F.col("_d.snippet_description")), F.lit(DESCRIPTION_WORD_PATTERN), 1)
     docs = (per_id.select("id", F.col("_d.snippet_channel_id").alias("channel_id"), words.alias("words"))
                   .where(F.size("words") >= min_words)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_uppercase
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,10 +37,10 @@ def latest_video_stats(entries: DataFrame) -> DataFrame:
         "channel_id", "title", "category_id", "views", "likes", "comments", "fetched_at")
     per_id = rows.groupBy("id").agg(
         F.min(order).alias("_w"), F.min("fetched_at").alias("first_seen"),
-        F.count_distinct("region", "year", "month", "day").alias("snapshots"))
+        F.collect_set(F.concat_ws("/", "region", "year", "month", "day")).alias("seen_in"))
     return per_id.select("id", *[F.col(f"_w.{c}").alias(c) for c in
                                  ["channel_id", "title", "category_id", "views", "likes", "comments"]],
-                         "first_seen", F.col("_w.fetched_at").alias("last_seen"), "snapshots",
+                         "first_seen", F.col("_w.fetched_at").alias("last_seen"), "seen_in",
                          F.col("_w._vn").alias("_views_null"), F.col("_w._v").alias("_neg_views"),
                          F.col("_w._r").alias("_region"), F.col("_w._p").alias("_position"))
 
@@ -46,25 +48,32 @@ def latest_video_stats(entries: DataFrame) -> DataFrame:
 def merge_latest(updates: DataFrame, path: str) -> None:
     """Merge per-id rows of :func:`latest_video_stats` into the table at ``path``.
 
-    The newer ``last_seen`` wins (then more views, then the smaller position);
-    ``first_seen`` keeps the earliest value and ``snapshots`` the largest.
+    The newer ``last_seen`` wins, then more views, then the smaller region and position;
+    ``first_seen`` keeps the earliest value and ``seen_in`` every snapshot once.
     """
-    prefer = [F.col("last_seen"), ~F.col("_views_null"), -F.col("_neg_views"), -F.col("_position")]
-    merge_by_key(updates, path, ["id"], prefer=prefer, combine={"first_seen": F.min, "snapshots": F.max})
+    smaller_region = F.translate("_region", ascii_uppercase, ascii_uppercase[::-1])  # sorts the other way round
+    prefer = [F.col("last_seen"), ~F.col("_views_null"), -F.col("_neg_views"), smaller_region, -F.col("_position")]
+    every = lambda c: F.array_sort(F.array_distinct(F.flatten(F.collect_list(c))))
+    merge_by_key(updates, path, ["id"], prefer=prefer, combine={"first_seen": F.min, "seen_in": every})
 
 
 def video_latest_stats(spark: SparkSession, root: str) -> DataFrame:
     """Upsert each video's latest observed attributes and counts into a table keyed by id.
 
     A newer ``last_seen`` replaces the stored row and an older one never does;
-    ``first_seen`` keeps the earliest and ``snapshots`` the largest count, so
+    ``first_seen`` keeps the earliest and ``snapshots`` counts all distinct ones, so
     applying the same data twice changes nothing.
     """
     path = lake_path(spark, root, "state", "video_latest_stats")
     updates = latest_video_stats(inputs.chart_entries(spark, root))
     merge_latest(updates, path)
-    stored = read_or_empty(spark, path, updates.schema.add("_bucket", T.IntegerType()))
-    return stored.select(*LATEST_COLUMNS)
+    return latest_table(spark, path, updates.schema)
+
+
+def latest_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The stored table at ``path`` with its snapshots counted; ``schema`` is that of the merged rows."""
+    stored = read_or_empty(spark, path, schema)
+    return stored.withColumn("snapshots", F.size("seen_in").cast("long")).select(*LATEST_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the stored table after one run over all landings.

@@ -11,7 +11,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +54,7 @@ def replace_snapshots(df: DataFrame, path: str, partition_cols=SNAPSHOT,
        .option("compression", compression)
        .partitionBy(*partition_cols)
        .parquet(path))
-    if cleared is None:
+    if cleared is None or cleared.isEmpty():
         return
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
     emptied = cleared.select(*partition_cols).distinct().join(
@@ -146,8 +145,3 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], prefer: list,
     out = checkpointed(out)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy("_bucket").parquet(path))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Union-all of frames with the same columns, matched by name."""
-    return reduce(lambda a, b: a.unionByName(b), frames)

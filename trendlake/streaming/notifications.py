@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlake.functions import utc_hour_start
 from trendlake.operators.clean import clean_video_rows, current_envelopes, envelope_status
 from trendlake.operators.enrich import serving_rows
 from trendlake.operators.clean import clean_category_rows
@@ -85,7 +86,7 @@ def arrival_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
 
     def windows(records: DataFrame) -> DataFrame:
         return records.select(
-            "*", F.date_trunc("hour", "event_time").alias("window_start"),
+            "*", utc_hour_start("event_time").alias("window_start"),
             F.coalesce("route", F.lit("rejected")).alias("dataset"))
 
     def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
@@ -197,8 +198,11 @@ def triggered_enrich_refresh(spark: SparkSession, root: str) -> DataFrame:
             n = touched.count()
             touched.unpersist()
             run = [(run_id, 200, f"Enrich run {run_id} refreshed {n} snapshots", n, batch_id)]
-        except Exception as err:  # the run row records the failure; the stream goes on
-            run = [(run_id, 500, f"Error refreshing serving table: {type(err).__name__}", 0, batch_id)]
+        except Exception as err:
+            # The batch stays uncommitted, so the next start refreshes its snapshots again.
+            run = [(run_id, 500, f"Error refreshing serving table: {type(err).__name__}: {err}"[:2000], 0, batch_id)]
+            append_rows(spark.createDataFrame(run, RUN_SCHEMA), f"{folder}/runs")
+            raise
         append_rows(spark.createDataFrame(run, RUN_SCHEMA), f"{folder}/runs")
 
     run_arrivals_stream(spark, root, folder, handle)
