@@ -127,6 +127,14 @@ def test_heavy_channels_within_bounds(spark, roots, items):
         assert abs(est - counts[channel]) <= 0.001 * n
 
 
+def test_heavy_channels_keep_slots_without_a_channel(spark, monkeypatch):
+    # Made-up slots: half without a channel, a third of one channel, the rest of channels with one slot each.
+    slots = [(None,)] * 600 + [("",)] * 400 + [(f"c{i}",) for i in range(200)]
+    df = spark.createDataFrame(slots, "channel_id string")
+    monkeypatch.setattr(sketches.inputs, "items", lambda *_: df)
+    assert set(rows(sketches.approx_heavy_channels(spark, "unused"))) == {(None, 600), ("", 400)}
+
+
 def test_approx_distinct_within_error(spark, roots, items):
     exact = defaultdict(set)
     sizes = Counter()

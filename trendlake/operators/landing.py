@@ -47,25 +47,22 @@ def current_chart_rows(entries: DataFrame) -> DataFrame:
     return current_landing(entries).dropDuplicates([*SNAPSHOT, "run_id", "position"])
 
 
-def chart_items(entries: DataFrame) -> DataFrame:
+def chart_items(entries: DataFrame, attributes: tuple[str, ...] = ("views",)) -> DataFrame:
     """One row per video per snapshot from the current landing.
 
     ``position`` is the id's smallest position, ``appearances`` the number of its
-    rows after copies are removed, and the other attributes come from the row at
-    the smallest position.  ``date`` is the snapshot's calendar date.
+    rows after copies are removed, and ``attributes`` come from the row at the smallest
+    position; only these are read and shuffled.  ``date`` is the snapshot's calendar date.
     """
+    known = {"views": strict_long("statistics.viewCount"), "channel_id": F.col("snippet.channelId"),
+             "title": F.col("snippet.title")}
     rows = current_chart_rows(entries.select(
-        *LANDING_COLUMNS, "id",
-        strict_long("statistics.viewCount").alias("views"),
-        F.col("snippet.channelId").alias("channel_id"),
-        F.col("snippet.title").alias("title")))
-    first = F.min(F.struct("position", "views", "channel_id", "title")).alias("_first")
+        *LANDING_COLUMNS, "id", *[known[name].alias(name) for name in attributes]))
+    first = F.min(F.struct("position", *attributes)).alias("_first")
     return (rows.groupBy(*SNAPSHOT, "id")
                 .agg(first, F.count(F.lit(1)).cast("int").alias("appearances"))
                 .select(*SNAPSHOT, "id",
                         F.col("_first.position").alias("position"),
                         "appearances",
-                        F.col("_first.views").alias("views"),
-                        F.col("_first.channel_id").alias("channel_id"),
-                        F.col("_first.title").alias("title"),
+                        *[F.col(f"_first.{name}").alias(name) for name in attributes],
                         snapshot_date().alias("date")))

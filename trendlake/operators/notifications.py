@@ -40,10 +40,10 @@ def with_routes(records: DataFrame) -> DataFrame:
                           *[path_segment("key", c).alias(c) for c in SNAPSHOT])
 
 
-def named_snapshots(records: DataFrame, route: str | None = None) -> DataFrame:
-    """Distinct snapshots named by routed keys whose four segments can be read."""
+def named_objects(records: DataFrame, route: str | None = None) -> DataFrame:
+    """Distinct routed keys whose four segments can be read, with the snapshot they name."""
     r = with_routes(records)
     r = r.where(F.col("route").isNotNull() if route is None else F.col("route") == route)
     for c in SNAPSHOT:
         r = r.where(F.col(c).isNotNull())
-    return r.select(*SNAPSHOT).distinct()
+    return r.select("key", *SNAPSHOT).distinct()

@@ -17,7 +17,7 @@ from trendlake.plans.sql_views import with_views
 
 def channel_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Channels ranked by chart slots held (ties by channel id), with videos, regions and peak views."""
-    items = inputs.items(spark, root)
+    items = inputs.items(spark, root, "channel_id", "views")
     per_channel = items.groupBy("channel_id").agg(
         F.count(F.lit(1)).alias("slots"), F.count_distinct("id").alias("videos"),
         F.count_distinct("region").alias("regions"), F.max("views").alias("max_views"))
@@ -32,7 +32,7 @@ def channel_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     per region, marks each video's best views once, then one grouping per
     channel and day yields all three totals.
     """
-    items = inputs.items(spark, root).select("channel_id", "date", "id", "region", "views")
+    items = inputs.items(spark, root, "channel_id", "views").select("channel_id", "date", "id", "region", "views")
     per_video = Window.partitionBy("channel_id", "date", "id")
     marked = (items.withColumn("_best", F.max("views").over(per_video))
                    .withColumn("_first", F.row_number().over(per_video.orderBy("region")) == 1))
@@ -43,7 +43,7 @@ def channel_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_region_footprint(spark: SparkSession, root: str, month_days: int = 31) -> DataFrame:
     """Per channel: regions reached, share of the month's days on a chart, and its top region."""
-    items = inputs.items(spark, root)
+    items = inputs.items(spark, root, "channel_id")
     reach = items.groupBy("channel_id").agg(
         F.count_distinct("region").alias("regions"), F.count_distinct("date").alias("days"))
     per_region = items.groupBy("channel_id", "region").agg(F.count(F.lit(1)).alias("_n"))

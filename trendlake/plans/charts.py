@@ -15,12 +15,12 @@ from trendlake.schemas import SNAPSHOT
 
 def dedupe_chart_items(spark: SparkSession, root: str) -> DataFrame:
     """One row per video per snapshot: best position, appearances and views of the current landing."""
-    return inputs.items(spark, root).select(*SNAPSHOT, "id", "position", "appearances", "views")
+    return inputs.items(spark, root, "views").select(*SNAPSHOT, "id", "position", "appearances", "views")
 
 
 def top_chart_positions(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """The first ``n`` items of each snapshot's current chart by position."""
-    items = inputs.items(spark, root)
+    items = inputs.items(spark, root, "views", "title")
     ranked = top_n_per_group(items, SNAPSHOT, [F.col("position"), F.col("id")], n)
     return ranked.select(*SNAPSHOT, F.col("rank").cast("int").alias("rank"), "id", "title", "views")
 
@@ -47,7 +47,7 @@ def _with_previous_day(items: DataFrame) -> DataFrame:
 
 def day_over_day_growth(spark: SparkSession, root: str) -> DataFrame:
     """Each item's view growth since the id's previous day on the same region's chart."""
-    items = _with_previous_day(inputs.items(spark, root))
+    items = _with_previous_day(inputs.items(spark, root, "views"))
     prev = F.col("prev_views")
     ratio = F.when(prev.isNotNull() & (prev != 0) & F.col("views").isNotNull(),
                    F.col("views").cast("double") / prev.cast("double"))
@@ -70,7 +70,7 @@ def chart_streaks(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_region_reach(spark: SparkSession, root: str) -> DataFrame:
     """How widely each video trended: regions, days and snapshots over the period."""
-    items = inputs.items(spark, root)
+    items = inputs.items(spark, root, "views")
     return items.groupBy("id").agg(
         F.count_distinct("region").alias("regions"),
         F.count_distinct("date").alias("days"),
@@ -81,7 +81,7 @@ def cross_region_reach(spark: SparkSession, root: str) -> DataFrame:
 
 def new_entries_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per region and day: distinct videos, those not on yesterday's chart, and returning ones."""
-    items = _with_previous_day(inputs.items(spark, root))
+    items = _with_previous_day(inputs.items(spark, root, "views"))
     is_new = F.col("prev_day").isNull() | (F.col("prev_day") != F.date_sub("date", 1))
     returning = is_new & F.col("prev_day").isNotNull()
     return (items.groupBy("region", F.col("date").alias("day"))
@@ -92,7 +92,7 @@ def new_entries_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_churn(spark: SparkSession, root: str) -> DataFrame:
     """Jaccard similarity of each region's chart ids with the previous day's."""
-    items = _with_previous_day(inputs.items(spark, root))
+    items = _with_previous_day(inputs.items(spark, root, "views"))
     kept_flag = F.col("prev_day") == F.date_sub("date", 1)
     daily = items.groupBy("region", "date").agg(F.count(F.lit(1)).alias("n"), F.count_if(kept_flag).alias("kept"))
     yesterday = daily.select("region", F.date_add("date", 1).alias("date"), F.col("n").alias("n_prev"))
@@ -104,7 +104,7 @@ def chart_churn(spark: SparkSession, root: str) -> DataFrame:
 
 def _ranked_items(spark: SparkSession, root: str) -> DataFrame:
     """Items with their 1-based rank in the snapshot's chart, by position."""
-    items = inputs.items(spark, root)
+    items = inputs.items(spark, root).select(*SNAPSHOT, "id", "date", "position")
     return rank_within_groups(items, SNAPSHOT, [F.col("position"), F.col("id")])
 
 
@@ -132,7 +132,7 @@ VIRAL_THRESHOLDS = [1_000_000, 10_000_000, 100_000_000]
 
 def viral_threshold_crossings(spark: SparkSession, root: str, thresholds=VIRAL_THRESHOLDS) -> DataFrame:
     """First day (and first region that day) each video's views reached each threshold."""
-    items = inputs.items(spark, root).where(F.col("views").isNotNull())
+    items = inputs.items(spark, root, "views").where(F.col("views").isNotNull())
     levels = F.array(*[F.lit(t).cast("long") for t in thresholds])
     crossed = items.select("id", "region", "date",
                            F.explode(F.filter(levels, lambda t: F.col("views") >= t)).alias("threshold"))

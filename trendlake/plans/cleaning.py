@@ -34,12 +34,25 @@ def status_path(spark: SparkSession, root: str) -> str:
     return lake_path(spark, root, "audit", "clean_status")
 
 
+def log_status(status: DataFrame, log: str, objects: DataFrame | None = None) -> None:
+    """Append status rows: one per snapshot or, given the notified ``objects``, one per object key.
+
+    ``objects`` has ``key`` and its snapshot; an object whose snapshot has no landed rows gets status 500.
+    """
+    if objects is not None:
+        status = objects.select("key", *SNAPSHOT).distinct().join(status.drop("dataset"), SNAPSHOT, "left").select(
+            "key", *SNAPSHOT, F.coalesce("response_code", F.lit(500)).alias("response_code"),
+            F.coalesce("msg", F.lit("No landed rows found")).alias("msg"), F.coalesce("rows", F.lit(0)).alias("rows"))
+    append_rows(status.withColumn("recorded_at", F.current_timestamp()), log)
+
+
 def write_clean_videos(clean: DataFrame, path: str, status_log: str,
-                       touched: DataFrame | None = None) -> DataFrame:
+                       touched: DataFrame | None = None, objects: DataFrame | None = None) -> DataFrame:
     """Replace the touched snapshots of the clean video layer and log status 200 per snapshot.
 
     ``touched`` lists the snapshots this write covers (all stored ones when None);
-    touched snapshots without rows are emptied.
+    touched snapshots without rows are emptied.  With ``objects`` the log gets one row
+    per notified object (see :func:`log_status`).
     """
     spark = clean.sparkSession
     replace_snapshots(clean, path, cleared=None if touched is None else touched.select(*SNAPSHOT))
@@ -49,7 +62,7 @@ def write_clean_videos(clean: DataFrame, path: str, status_log: str,
                      .select(F.lit("trending-videos").alias("dataset"), *SNAPSHOT,
                              F.lit(200).alias("response_code"),
                              F.lit("Processed successfully").alias("msg"), "rows"))
-    append_rows(status.withColumn("recorded_at", F.current_timestamp()), status_log)
+    log_status(status, status_log, objects)
     return stored
 
 
@@ -65,18 +78,18 @@ def clean_trending_videos(spark: SparkSession, root: str) -> DataFrame:
     return write_clean_videos(clean, path, status_path(spark, root))
 
 
-def write_clean_categories(lists: DataFrame, path: str, status_log: str) -> DataFrame:
+def write_clean_categories(lists: DataFrame, path: str, status_log: str,
+                           objects: DataFrame | None = None) -> DataFrame:
     """Replace touched snapshots of the clean category layer from current envelopes.
 
     Snapshots whose current envelope has null or empty items are emptied; status
-    500 is logged for null items and 200 for the others.
+    500 is logged for null items and 200 for the others, per snapshot or per notified object.
     """
     spark = lists.sparkSession
     envelopes = current_envelopes(lists)
     empty = envelopes.where(item_count("items") <= 0).select(*SNAPSHOT)
     replace_snapshots(clean_category_rows(lists), path, cleared=empty)
-    status = envelope_status(lists).select(*STATUS_COLUMNS)
-    append_rows(status.withColumn("recorded_at", F.current_timestamp()), status_log)
+    log_status(envelope_status(lists).select(*STATUS_COLUMNS), status_log, objects)
     return read_or_empty(spark, path, CLEAN_CATEGORY_SCHEMA)
 
 

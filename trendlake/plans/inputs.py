@@ -41,6 +41,6 @@ def serving(spark: SparkSession, root: str, keep_assignable: bool = False) -> Da
     return serving_rows(clean_videos(spark, root), clean_categories(spark, root), keep_assignable)
 
 
-def items(spark: SparkSession, root: str) -> DataFrame:
-    """One row per video per snapshot of the current landings (see :func:`chart_items`)."""
-    return chart_items(chart_entries(spark, root))
+def items(spark: SparkSession, root: str, *attributes: str) -> DataFrame:
+    """One row per video per snapshot of the current landings with ``attributes`` (see :func:`chart_items`)."""
+    return chart_items(chart_entries(spark, root), attributes)

@@ -106,7 +106,7 @@ def next_day_views_forecast(spark: SparkSession, root: str) -> DataFrame:
     views, recent growth and position; it trains on items dated up to the day
     before the forecast window and scores the window's items.
     """
-    feats = view_history_features(inputs.items(spark, root)).where("on_prev_day")
+    feats = view_history_features(inputs.items(spark, root, "views")).where("on_prev_day")
     start, end = F.lit(FORECAST_START).cast("date"), F.lit(FORECAST_END).cast("date")
     train = feats.where(F.col("date") < start)
     targets = feats.where((F.col("date") >= start) & (F.col("date") <= end))

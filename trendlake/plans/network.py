@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.operators.ranking import global_rank
-from trendlake.operators.region_matrix import earlier_counts, region_index, shared_counts
+from trendlake.operators.region_pairs import earlier_counts, region_index, shared_counts
 from trendlake.plans import inputs
 from trendlake.plans.sql_views import with_views
 from trendlake.session import checkpointed
@@ -20,7 +20,7 @@ def region_overlap(spark: SparkSession, root: str) -> DataFrame:
     sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("_n"))
     sa = sizes.select(F.col("region").alias("region_a"), F.col("_n").alias("_na"))
     sb = sizes.select(F.col("region").alias("region_b"), F.col("_n").alias("_nb"))
-    out = shared.join(F.broadcast(sa), "region_a").join(F.broadcast(sb), "region_b")
+    out = shared.join(sa, "region_a").join(sb, "region_b")
     union = F.col("_na") + F.col("_nb") - F.col("shared")
     return out.select("region_a", "region_b", "shared",
                       (F.col("shared").cast("double") / union.cast("double")).alias("jaccard"))
@@ -81,7 +81,7 @@ def pagerank(weights: DataFrame, n_nodes: int, damping: float = 0.85, tol: float
     linked = weights.join(out, "i").select(F.col("j").alias("r"), F.col("i").alias("c"),
                                            (F.lit(damping) * F.col("w") / F.col("_out")).alias("p"))
     grid = idx.select(F.col("i").alias("r"), F.explode(F.sequence(F.lit(0), F.lit(n_nodes - 1))).alias("c"))
-    m = (grid.join(linked, ["r", "c"], "left").join(F.broadcast(dangling), "c", "left")
+    m = (grid.join(linked, ["r", "c"], "left").join(dangling, "c", "left")
              .select(F.col("r").alias("i"), F.col("c").alias("j"),
                      (F.lit(teleport) + F.coalesce("p", F.lit(0.0)) + F.coalesce("dp", F.lit(0.0))).alias("v")))
     m = checkpointed(m)
@@ -104,11 +104,11 @@ def region_influence_rank(spark: SparkSession, root: str, damping: float = 0.85)
     first = items.groupBy("id", "region").agg(F.min("date").alias("first_day"))
     first = checkpointed(first)
     weights = earlier_counts(first)
-    index, n = region_index(first)
+    index = checkpointed(region_index(first))
     a = index.select(F.col("region").alias("region_a"), F.col("ri").alias("i"))
     b = index.select(F.col("region").alias("region_b"), F.col("ri").alias("j"))
     edges = weights.join(a, "region_a").join(b, "region_b").select("i", "j", F.col("w").cast("double").alias("w"))
-    scores = pagerank(edges, n, damping).join(index.withColumnRenamed("ri", "i"), "i")
+    scores = pagerank(edges, index.count(), damping).join(index.withColumnRenamed("ri", "i"), "i")
     # Scores equal in exact arithmetic differ in their last bits; order on 12 decimals.
     scored = scores.select("region", F.col("v").alias("rank"), F.round("v", 12).alias("_order"))
     ranked = global_rank(scored, [F.col("_order").desc(), F.col("region")], rank_name="position")

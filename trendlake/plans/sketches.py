@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlake.operators.heavy_hitters import heavy_hitters
 from trendlake.plans import inputs
 
 
@@ -30,17 +29,20 @@ def approx_view_percentiles(spark: SparkSession, root: str, accuracy: int = 10_0
                       F.col("_q")[2].alias("p99"))
 
 
-def approx_heavy_channels(spark: SparkSession, root: str, share: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Channels holding at least ``share`` of all chart slots, from mergeable summaries.
+def approx_heavy_channels(spark: SparkSession, root: str, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
+    """Channels holding at least ``share`` of all chart slots, from a mergeable frequent-items summary.
 
-    With ``k = 1/error`` counters, estimates fall short of true counts by at most
-    ``error * N``; every channel above ``share`` is reported, none below
-    ``share - error``.
+    With ``tracked`` channels in the summary, a count is off by less than ``4 / tracked`` of all slots.
+    Every channel from ``share`` on is reported, none below ``share`` less twice that error.
+    Slots without a channel count together as one null channel.
     """
-    items = inputs.items(spark, root).select("channel_id")
-    total = items.count()
-    k = int(round(1.0 / error))
-    est = heavy_hitters(items, "channel_id", k)
-    floor = (share - error) * total
-    return est.where(F.col("estimate") >= F.lit(floor)).select(
-        F.col("key").alias("channel_id"), F.col("estimate").cast("long").alias("slots"))
+    error = 4 / tracked
+    found = inputs.items(spark, root, "channel_id").agg(
+        F.count(F.lit(1)).alias("total"), F.count_if(F.col("channel_id").isNull()).alias("unnamed"),
+        F.call_function("approx_top_k", F.col("channel_id"), F.lit(int(2 / share)), F.lit(tracked)).alias("top"))
+    named = F.transform(F.filter("top", lambda t: t["item"].isNotNull()),
+                        lambda t: F.struct(t["item"].alias("channel_id"), t["count"].alias("slots")))
+    unnamed = F.array(F.struct(F.lit(None).cast("string").alias("channel_id"), F.col("unnamed").alias("slots")))
+    return (found.select("total", F.inline(F.concat(named, unnamed)))
+                 .where((F.col("slots") > 0) & (F.col("slots") >= (share - error) * F.col("total")))
+                 .select("channel_id", "slots"))

@@ -60,7 +60,7 @@ def workspace(spark: SparkSession) -> str:
 
 
 # Version of the stored layers' layout; layers written under another version are never reused.
-LAYOUT_VERSION = "3"
+LAYOUT_VERSION = "4"
 
 
 def lake_path(spark: SparkSession, source_root: str, *parts: str) -> str:

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlake.functions import utc_hour_start
-from trendlake.operators.clean import clean_video_rows, current_envelopes, envelope_status
+from trendlake.operators.clean import clean_category_rows, clean_video_rows
 from trendlake.operators.enrich import serving_rows
-from trendlake.operators.clean import clean_category_rows
-from trendlake.operators.notifications import distinct_messages, named_snapshots, records_of, with_routes
+from trendlake.operators.notifications import distinct_messages, named_objects, records_of, with_routes
 from trendlake.plans import inputs
-from trendlake.plans.cleaning import STATUS_COLUMNS, write_clean_categories, write_clean_videos
+from trendlake.plans.cleaning import write_clean_categories, write_clean_videos
 from trendlake.plans.notifications import RECORDS_SQL
 from trendlake.plans.serving import publish_serving, serving_table_name
 from trendlake.plans.sql_views import with_views
@@ -25,19 +24,23 @@ from trendlake.schemas import (
     SNAPSHOT,
 )
 from trendlake.session import lake_path
-from trendlake.sinks import append_rows, merge_by_key, read_or_empty, replace_snapshots
-from trendlake.streaming.runner import run_arrivals_stream
+from trendlake.sinks import append_rows, read_or_empty
+from trendlake.streaming.runner import batch_results, run_arrivals_stream
 
 RECORD_SCHEMA = ("message_id string, record_index int, received_at timestamp, event_time timestamp, "
-                 "bucket string, key string, _batch long")
+                 "bucket string, key string")
 
 
-def _stored(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    return read_or_empty(spark, path, spark.createDataFrame([], ddl).schema)
+def _batch_records(batch: DataFrame) -> DataFrame:
+    return records_of(distinct_messages(batch))
 
 
-def _touched_messages(batch: DataFrame, landed: DataFrame) -> DataFrame:
-    return distinct_messages(landed.join(batch.select("message_id").distinct(), "message_id", "left_semi"))
+def _arrival_records(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Records of all notifications consumed so far; deliveries in several batches count once."""
+    rows = batch_results(spark, root, folder, _batch_records, RECORD_SCHEMA)
+    return (rows.groupBy("message_id", "record_index")
+                .agg(F.min("received_at").alias("received_at"), F.min(F.struct("event_time", "bucket", "key")).alias("_r"))
+                .select("message_id", "record_index", "received_at", "_r.*"))
 
 
 def decode_arrival_records(spark: SparkSession, root: str) -> DataFrame:
@@ -46,112 +49,64 @@ def decode_arrival_records(spark: SparkSession, root: str) -> DataFrame:
     Redeliveries count once (``received_at`` is the earliest delivery); a restart
     after a stop neither loses nor repeats rows.
     """
-    folder = lake_path(spark, root, "stream", "arrival_records")
-    table = f"{folder}/records"
-
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
-        rows = records_of(_touched_messages(batch, landed)).withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_by_key(rows, table, ["message_id", "record_index"], prefer=["_batch"])
-
-    run_arrivals_stream(spark, root, folder, handle)
-    return _stored(spark, table, RECORD_SCHEMA).drop("_bucket", "_batch")
+    return _arrival_records(spark, root, lake_path(spark, root, "stream", "arrival_records"))
 
 
 def dedupe_notifications_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream notifications into one row per message id, each message written once by key."""
-    folder = lake_path(spark, root, "stream", "messages")
-    table = f"{folder}/messages"
-
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
-        rows = _touched_messages(batch, landed).withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_by_key(rows, table, ["message_id"], prefer=["_batch"])
-
-    run_arrivals_stream(spark, root, folder, handle)
-    ddl = "message_id string, received_at timestamp, deliveries bigint, payload string, _batch long"
-    return _stored(spark, table, ddl).select("message_id", "received_at", "deliveries", "payload")
-
-
-def _all_records(landed: DataFrame) -> DataFrame:
-    return with_routes(records_of(distinct_messages(landed)))
+    """Stream notifications into one row per message id with its earliest delivery and their number."""
+    rows = batch_results(spark, root, lake_path(spark, root, "stream", "messages"), distinct_messages,
+                         "message_id string, received_at timestamp, deliveries bigint, payload string")
+    return rows.groupBy("message_id").agg(F.min("received_at").alias("received_at"),
+                                          F.sum("deliveries").alias("deliveries"), F.min("payload").alias("payload"))
 
 
 def arrival_counts_windowed(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time counts of notified records and objects per dataset route.
 
-    Each batch recomputes the hours its records fall in from every record landed
-    so far, so late records (days late) still count and none is dropped.
+    Late records, days late even, still count and none is dropped.
     """
-    folder = lake_path(spark, root, "stream", "arrival_counts")
-    table = f"{folder}/counts"
-
-    def windows(records: DataFrame) -> DataFrame:
-        return records.select(
-            "*", utc_hour_start("event_time").alias("window_start"),
-            F.coalesce("route", F.lit("rejected")).alias("dataset"))
-
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
-        touched = windows(with_routes(records_of(_touched_messages(batch, landed)))).select(
-            "window_start", "dataset").distinct()
-        every = windows(_all_records(landed)).join(touched, ["window_start", "dataset"], "left_semi")
-        counts = every.groupBy("window_start", "dataset").agg(
-            F.count(F.lit(1)).alias("records"), F.count_distinct("key").alias("objects"))
-        rows = counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
-                             "dataset", "records", "objects", F.lit(batch_id).cast("long").alias("_batch"))
-        merge_by_key(rows, table, ["window_start", "dataset"], prefer=["_batch"])
-
-    run_arrivals_stream(spark, root, folder, handle)
-    ddl = ("window_start timestamp, dataset string, window_end timestamp, records bigint, objects bigint, "
-           "_batch long")
-    return _stored(spark, table, ddl).select("window_start", "window_end", "dataset", "records", "objects")
+    records = with_routes(_arrival_records(spark, root, lake_path(spark, root, "stream", "arrival_counts")))
+    counts = records.groupBy(utc_hour_start("event_time").alias("window_start"),
+                             F.coalesce("route", F.lit("rejected")).alias("dataset")).agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("key").alias("objects"))
+    return counts.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"),
+                         "dataset", "records", "objects")
 
 
 def snapshot_readiness_stream(spark: SparkSession, root: str) -> DataFrame:
     """When each snapshot first had both its videos and its categories notified."""
-    folder = lake_path(spark, root, "stream", "readiness")
-    table = f"{folder}/readiness"
 
-    def per_snapshot(records: DataFrame) -> DataFrame:
-        r = records.where(F.col("route").isNotNull())
-        return r.groupBy(*SNAPSHOT).agg(
-            F.min(F.when(F.col("route") == "videos", F.col("received_at"))).alias("videos_at"),
-            F.min(F.when(F.col("route") == "categories", F.col("received_at"))).alias("categories_at"))
+    def earliest(batch: DataFrame) -> DataFrame:
+        first = lambda route: F.min(F.when(F.col("route") == route, F.col("received_at")))
+        return with_routes(_batch_records(batch)).where(F.col("route").isNotNull()).groupBy(*SNAPSHOT).agg(
+            first("videos").alias("videos_at"), first("categories").alias("categories_at"))
 
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
-        touched = with_routes(records_of(_touched_messages(batch, landed))).select(*SNAPSHOT).distinct()
-        every = _all_records(landed).join(touched, SNAPSHOT, "left_semi")
-        rows = per_snapshot(every).withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge_by_key(rows, table, SNAPSHOT, prefer=["_batch"])
-
-    run_arrivals_stream(spark, root, folder, handle)
-    ddl = "region string, year string, month string, day string, videos_at timestamp, categories_at timestamp, _batch long"
-    out = _stored(spark, table, ddl)
+    ddl = "region string, year string, month string, day string, videos_at timestamp, categories_at timestamp"
+    rows = batch_results(spark, root, lake_path(spark, root, "stream", "readiness"), earliest, ddl)
+    out = rows.groupBy(*SNAPSHOT).agg(F.min("videos_at").alias("videos_at"), F.min("categories_at").alias("categories_at"))
     ready = F.when(F.col("videos_at").isNotNull() & F.col("categories_at").isNotNull(),
                    F.greatest("videos_at", "categories_at"))
     return out.select(*SNAPSHOT, "videos_at", "categories_at", ready.alias("ready_at"))
 
 
-def _touched_snapshots(batch: DataFrame, landed: DataFrame, route: str | None) -> DataFrame:
-    return named_snapshots(records_of(_touched_messages(batch, landed)), route)
-
-
 def clean_on_arrival_stream(spark: SparkSession, root: str) -> DataFrame:
     """Clean each notified video snapshot as its notification arrives.
 
     The snapshot's clean partition is rebuilt from its current landing and
-    replaced; repeated or late notifications rebuild the same rows.
+    replaced; repeated or late notifications rebuild the same rows.  Every
+    notified object gets a status row.
     """
     folder = lake_path(spark, root, "stream", "clean_videos")
     table = f"{folder}/clean/trending-videos"
     entries = inputs.chart_entries(spark, root)
 
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
-        touched = _touched_snapshots(batch, landed, "videos").cache()
-        if touched.isEmpty():
-            touched.unpersist()
-            return
-        rows = clean_video_rows(entries.join(touched, SNAPSHOT, "left_semi"))
-        write_clean_videos(rows, table, f"{folder}/status", touched=touched)
-        touched.unpersist()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        objects = named_objects(_batch_records(batch), "videos").cache()
+        if not objects.isEmpty():
+            touched = objects.select(*SNAPSHOT).distinct()
+            rows = clean_video_rows(entries.join(touched, SNAPSHOT, "left_semi"))
+            write_clean_videos(rows, table, f"{folder}/status", touched=touched, objects=objects)
+        objects.unpersist()
 
     run_arrivals_stream(spark, root, folder, handle)
     return read_or_empty(spark, table, CLEAN_VIDEO_SCHEMA)
@@ -163,9 +118,10 @@ def clean_categories_on_arrival_stream(spark: SparkSession, root: str) -> DataFr
     table = f"{folder}/clean/video-categories"
     lists = inputs.category_lists(spark, root)
 
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
-        touched = _touched_snapshots(batch, landed, "categories")
-        write_clean_categories(lists.join(touched, SNAPSHOT, "left_semi"), table, f"{folder}/status")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        objects = named_objects(_batch_records(batch), "categories").cache()
+        write_clean_categories(lists.join(objects, SNAPSHOT, "left_semi"), table, f"{folder}/status", objects=objects)
+        objects.unpersist()
 
     run_arrivals_stream(spark, root, folder, handle)
     return read_or_empty(spark, table, CLEAN_CATEGORY_SCHEMA)
@@ -187,10 +143,10 @@ def triggered_enrich_refresh(spark: SparkSession, root: str) -> DataFrame:
     entries = inputs.chart_entries(spark, root)
     lists = inputs.category_lists(spark, root)
 
-    def handle(batch: DataFrame, landed: DataFrame, batch_id: int) -> None:
+    def handle(batch: DataFrame, batch_id: int) -> None:
         run_id = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         try:
-            touched = _touched_snapshots(batch, landed, None).cache()
+            touched = named_objects(_batch_records(batch)).select(*SNAPSHOT).distinct().cache()
             videos = clean_video_rows(entries.join(touched, SNAPSHOT, "left_semi"))
             cats = clean_category_rows(lists.join(touched, SNAPSHOT, "left_semi"))
             rows = serving_rows(videos, cats)

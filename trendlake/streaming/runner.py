@@ -1,10 +1,8 @@
-"""Run a notification stream with exactly-once landing and keyed derived tables.
+"""Run notification streams whose batches each cost only what they hold.
 
-Each micro-batch is landed into a table partitioned by batch id, overwriting that
-partition, so a batch replayed after a failure replaces itself.  Handlers then
-recompute their outputs for the keys the batch touched, from everything landed
-so far, and replace those keys in their tables.  The stream's checkpoint records
-which input files are done, so a restart resumes where the last run stopped.
+A handler stores what it derives from one micro-batch, replacing what an earlier attempt at the
+same batch stored.  Results that span batches are combined when the table is read.  The stream's
+checkpoint records which input files are done, so a restart resumes where the last run stopped.
 """
 
 from __future__ import annotations
@@ -18,35 +16,34 @@ from trendlake.schemas import ARRIVALS_SCHEMA
 from trendlake.sinks import read_or_empty
 from trendlake.sources.tables import stream_table
 
-BatchHandler = Callable[[DataFrame, DataFrame, int], None]
 
-LANDED_SCHEMA = ARRIVALS_SCHEMA + ", _batch long"
-
-
-def landed_arrivals(spark: SparkSession, landing: str) -> DataFrame:
-    """Everything the stream has landed so far (one row per delivery)."""
-    schema = spark.createDataFrame([], LANDED_SCHEMA).schema
-    return read_or_empty(spark, landing, schema).drop("_batch")
-
-
-def run_arrivals_stream(spark: SparkSession, root: str, folder: str, handler: BatchHandler,
+def run_arrivals_stream(spark: SparkSession, root: str, folder: str, handler: Callable[[DataFrame, int], None],
                         max_files_per_trigger: int | None = None) -> None:
     """Consume all available notifications under ``root`` and stop.
 
-    ``handler(batch, landed, batch_id)`` gets the micro-batch and all landed
-    deliveries; it must be idempotent for a given batch id.
+    ``handler(batch, batch_id)`` must be idempotent for a given batch id.
     """
-    landing = f"{folder}/landed"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("_batch").parquet(landing))
-        handler(batch, landed_arrivals(spark, landing), batch_id)
-
     stream = stream_table(spark, root, "arrivals", ARRIVALS_SCHEMA, max_files_per_trigger)
-    query = (stream.writeStream.foreachBatch(on_batch)
+    query = (stream.writeStream.foreachBatch(handler)
                    .option("checkpointLocation", f"{folder}/checkpoint")
                    .trigger(availableNow=True)
                    .start())
     query.awaitTermination()
+
+
+def batch_results(spark: SparkSession, root: str, folder: str, derive: Callable[[DataFrame], DataFrame],
+                  ddl: str) -> DataFrame:
+    """Consume all available notifications and return ``derive(batch)`` of every batch so far.
+
+    Each batch has a partition of its own, which a repeated attempt overwrites.
+    """
+    table = f"{folder}/batches"
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (derive(batch).withColumn("batch", F.lit(batch_id).cast("long"))
+                      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                      .partitionBy("batch").parquet(table))
+
+    run_arrivals_stream(spark, root, folder, store)
+    schema = spark.createDataFrame([], f"{ddl}, batch long").schema
+    return read_or_empty(spark, table, schema).drop("batch")
