@@ -171,3 +171,15 @@ def test_licence_rules(spark, nothing):
     found = {(r.doc_id, r.licence, r.evidence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(1, "MIT", "notice"), (6, "MIT", "text")}
     assert licences.find_licences(nothing).isEmpty()
+
+
+def test_words_have_the_ids_of_the_whole_text():
+    tokenizer = tokens.load_tokenizer(tokens.tokenizer_definition())
+    special = tokens.special_pattern(tokenizer)
+    # Made up: endings, signs, marks, new letters, every kind of white space and a special token, in any order.
+    parts = ["'", "s", "t", "ll", "re", " ", "  ", "\n", "_", "1", "²", "é", "\u0301", "!", "”", "\x1c", "\x85", "\u3000", "中", "😀", "\ua7cb",
+             "<|endoftext|>", "\xa0", "\u200b", "A"]
+    draw = random.Random(1)
+    for _ in range(5000):
+        text = "".join(draw.choices(parts, k=draw.randint(0, 12)))
+        assert tokens.encode_words(tokenizer, [text]) == [b"".join(tokens.encode_words(tokenizer, tokens.split_words(text, special)))]
