@@ -23,6 +23,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     "clean_trending_videos": cleaning.clean_trending_videos,
+    "apply_column_mapping": cleaning.apply_column_mapping,
     "clean_video_categories": cleaning.clean_video_categories,
     "fill_default_values": cleaning.fill_default_values,
     "enrich_serving_table": serving.enrich_serving_table,
@@ -69,6 +70,7 @@ JOBS: dict[str, Job] = {
     "end_to_end_refresh": refresh.end_to_end_refresh,
     "object_status_report": notifications.object_status_report,
     "route_and_map_keys": notifications.route_and_map_keys,
+    "reconcile_notifications": notifications.reconcile_notifications,
     "late_arrival_monitor": notifications.late_arrival_monitor,
     "decode_arrival_records": streams.decode_arrival_records,
     "dedupe_notifications_stream": streams.dedupe_notifications_stream,
@@ -82,6 +84,7 @@ JOBS: dict[str, Job] = {
     "region_cotrend_components": network.region_cotrend_components,
     "region_influence_rank": network.region_influence_rank,
     "tag_frequency": text.tag_frequency,
+    "tag_pair_affinity": text.tag_pair_affinity,
     "hashtag_counts": text.hashtag_counts,
     "title_word_counts": text.title_word_counts,
     "reupload_near_duplicates": text.reupload_near_duplicates,

@@ -16,6 +16,7 @@ def oracle_queries() -> dict[str, str]:
 
     return {
         "clean_trending_videos": cleaning.CLEAN_TRENDING_VIDEOS_SQL,
+        "apply_column_mapping": cleaning.APPLY_COLUMN_MAPPING_SQL,
         "clean_video_categories": cleaning.CLEAN_VIDEO_CATEGORIES_SQL,
         "fill_default_values": cleaning.FILL_DEFAULT_VALUES_SQL,
         "enrich_serving_table": serving.ENRICH_SERVING_TABLE_SQL,
@@ -60,6 +61,7 @@ def oracle_queries() -> dict[str, str]:
         "concat_page_items": ingest.CONCAT_PAGE_ITEMS_SQL,
         "object_status_report": notifications.OBJECT_STATUS_REPORT_SQL,
         "route_and_map_keys": notifications.ROUTE_AND_MAP_KEYS_SQL,
+        "reconcile_notifications": notifications.RECONCILE_NOTIFICATIONS_SQL,
         "late_arrival_monitor": notifications.LATE_ARRIVAL_MONITOR_SQL,
         "decode_arrival_records": streams.DECODE_ARRIVAL_RECORDS_SQL,
         "dedupe_notifications_stream": streams.DEDUPE_NOTIFICATIONS_STREAM_SQL,
@@ -70,6 +72,7 @@ def oracle_queries() -> dict[str, str]:
         "triggered_enrich_refresh": streams.TRIGGERED_ENRICH_REFRESH_SQL,
         "region_overlap": network.REGION_OVERLAP_SQL,
         "tag_frequency": text.TAG_FREQUENCY_SQL,
+        "tag_pair_affinity": text.TAG_PAIR_AFFINITY_SQL,
         "hashtag_counts": text.HASHTAG_COUNTS_SQL,
         "title_word_counts": text.TITLE_WORD_COUNTS_SQL,
         "video_latest_stats": videos.VIDEO_LATEST_STATS_SQL,

@@ -13,10 +13,11 @@ from trendlake.operators.clean import (
     envelope_status,
     fill_defaults,
 )
+from trendlake.operators.mapping import map_columns
 from trendlake.plans import inputs
 from trendlake.schemas import CLEAN_CATEGORY_SCHEMA, CLEAN_VIDEO_SCHEMA, SNAPSHOT
 from trendlake.session import lake_path
-from trendlake.plans.sql_views import with_views
+from trendlake.plans.sql_views import calendar_date_sql, strict_long_sql, with_views
 from trendlake.sinks import append_rows, read_or_empty, replace_snapshots
 
 STATUS_COLUMNS = ["dataset", *SNAPSHOT, "response_code", "msg", "rows"]
@@ -104,6 +105,27 @@ def fill_default_values(spark: SparkSession, root: str) -> DataFrame:
     return fill_defaults(inputs.clean_videos(spark, root))
 
 
+#: The clean videos' columns as the category join takes them.
+JOIN_VIDEO_MAPPING = [
+    ("id", "string", "left_video_id", "string"),
+    ("snippet_published_at", "string", "left_video_publishedat", "date"),
+    ("snippet_channel_id", "string", "left_video_channelid", "string"),
+    ("snippet_title", "string", "left_video_title", "string"),
+    ("snippet_description", "string", "left_video_description", "string"),
+    ("snippet_category_id", "string", "left_video_categoryid", "string"),
+    ("snippet_default_language", "string", "left_video_defaultlanguage", "string"),
+    ("statistics_view_count", "string", "left_video_viewcount", "bigint"),
+    ("statistics_like_count", "string", "left_video_likecount", "bigint"),
+    ("statistics_comment_count", "string", "left_video_commentcount", "bigint"),
+    *[(name, "string", f"left_video_{name}", "string") for name in SNAPSHOT],
+]
+
+
+def apply_column_mapping(spark: SparkSession, root: str, mappings=JOIN_VIDEO_MAPPING) -> DataFrame:
+    """Clean videos renamed, cast and selected by ``mappings``, here for the category join."""
+    return map_columns(inputs.clean_videos(spark, root), mappings)
+
+
 # Reference SQL (DuckDB) for the results of the jobs above.
 CLEAN_TRENDING_VIDEOS_SQL = with_views("clean_videos") + "SELECT * FROM clean_videos"
 CLEAN_VIDEO_CATEGORIES_SQL = with_views("clean_categories") + "SELECT * FROM clean_categories"
@@ -117,3 +139,13 @@ SELECT coalesce(id, 'none') AS id, coalesce(snippet_published_at, 'none') AS sni
        coalesce(statistics_like_count, '0') AS statistics_like_count,
        coalesce(statistics_comment_count, '0') AS statistics_comment_count, region, year, month, day
 FROM clean_videos"""
+APPLY_COLUMN_MAPPING_SQL = with_views("clean_videos") + f"""
+SELECT id AS left_video_id, {calendar_date_sql("snippet_published_at")} AS left_video_publishedat,
+       snippet_channel_id AS left_video_channelid, snippet_title AS left_video_title,
+       snippet_description AS left_video_description, snippet_category_id AS left_video_categoryid,
+       snippet_default_language AS left_video_defaultlanguage,
+       {strict_long_sql("statistics_view_count")} AS left_video_viewcount,
+       {strict_long_sql("statistics_like_count")} AS left_video_likecount,
+       {strict_long_sql("statistics_comment_count")} AS left_video_commentcount,
+       region AS left_video_region, year AS left_video_year, month AS left_video_month, day AS left_video_day
+FROM clean_videos"""

@@ -51,6 +51,28 @@ def late_arrival_monitor(spark: SparkSession, root: str, max_lag_seconds: int =
                    .where(F.col("lag_seconds") > max_lag_seconds))
 
 
+def reconcile_notifications(spark: SparkSession, root: str) -> DataFrame:
+    """Landed snapshots against notified ones: which were never notified, and which never landed.
+
+    Both sides are reduced to one row per dataset and snapshot before they meet.
+    """
+    place = ["dataset", *SNAPSHOT]
+
+    def landed(entries: DataFrame, dataset: str) -> DataFrame:
+        return entries.select(F.lit(dataset).alias("dataset"), *SNAPSHOT, "run_id")
+
+    landings = (landed(inputs.chart_entries(spark, root), "trending-videos")
+                .unionByName(landed(inputs.category_lists(spark, root), "video-categories"))
+                .groupBy(*place).agg(F.count_distinct("run_id").alias("landings")))
+    dataset = F.when(F.col("route") == "videos", "trending-videos").when(F.col("route") == "categories", "video-categories")
+    notified = (notification_records(spark, root).withColumn("dataset", dataset).dropna(subset=place)
+                .groupBy(*place).agg(F.count(F.lit(1)).alias("notifications")))
+    status = (F.when(F.col("notifications") == 0, "never_notified").when(F.col("landings") == 0, "never_landed")
+              .otherwise("matched"))
+    return (landings.join(notified, place, "full").fillna(0, ["landings", "notifications"])
+            .select(*place, "landings", "notifications", status.alias("status")))
+
+
 # Reference SQL (DuckDB) for the results of the jobs above.
 RECORDS_SQL = """
 WITH m AS (SELECT message_id, min(received_at) AS received_at, count(*) AS deliveries, min(payload) AS payload
@@ -89,3 +111,15 @@ LATE_ARRIVAL_MONITOR_SQL = RECORDS_SQL + """
 SELECT message_id, record_index, key, event_time, received_at,
        CAST(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS lag_seconds
 FROM records WHERE floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000) > 3600"""
+RECONCILE_NOTIFICATIONS_SQL = RECORDS_SQL + """
+, l AS (SELECT 'trending-videos' AS dataset, region, year, month, day, run_id FROM chart_entries
+        UNION ALL SELECT 'video-categories', region, year, month, day, run_id FROM category_lists),
+  lc AS (SELECT dataset, region, year, month, day, count(DISTINCT run_id) AS landings FROM l GROUP BY ALL),
+  nc AS (SELECT CASE route WHEN 'videos' THEN 'trending-videos' ELSE 'video-categories' END AS dataset,
+                region, year, month, day, count(*) AS notifications
+         FROM routed WHERE route IS NOT NULL AND region IS NOT NULL AND year IS NOT NULL AND month IS NOT NULL
+           AND day IS NOT NULL GROUP BY ALL)
+SELECT dataset, region, year, month, day, coalesce(landings, 0) AS landings, coalesce(notifications, 0) AS notifications,
+       CASE WHEN notifications IS NULL THEN 'never_notified' WHEN landings IS NULL THEN 'never_landed'
+            ELSE 'matched' END AS status
+FROM lc FULL JOIN nc USING (dataset, region, year, month, day)"""

@@ -16,6 +16,7 @@ from trendlake.operators.near_duplicates import near_duplicate_pairs
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
 from trendlake.plans.sql_views import with_views
+from trendlake.session import checkpointed
 
 # Functions of this module run inside Python tasks; pickling them by value means
 # executors need no installed copy of the package.
@@ -42,6 +43,27 @@ def tag_frequency(spark: SparkSession, root: str) -> DataFrame:
                                    F.count_distinct("region").alias("regions"))
 
 
+def tag_pair_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that videos carry together, with how much more often than chance (``lift``).
+
+    Repeated chart rows of a video are reduced to its distinct tags first, so pairs are
+    formed once per video and only within its own tag list.
+    """
+    entries = inputs.chart_entries(spark, root)
+    rows = current_chart_rows(entries.select(*LANDING_COLUMNS, "id", F.col("snippet.tags").alias("tags")))
+    tags = (rows.select("id", F.explode("tags").alias("tag")).select("id", F.lower(F.trim("tag")).alias("tag"))
+                .where(F.col("tag") != ""))
+    videos = checkpointed(tags.groupBy("id").agg(F.array_sort(F.collect_set("tag")).alias("tags")))
+    carried = videos.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
+    first = videos.select("tags", F.posexplode("tags").alias("place", "tag_a"))
+    pairs = (first.select("tag_a", F.explode(F.slice("tags", F.col("place") + 2, F.size("tags"))).alias("tag_b"))
+                  .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("videos")))
+    out = (pairs.join(carried.select(F.col("tag").alias("tag_a"), F.col("n").alias("videos_a")), "tag_a")
+                .join(carried.select(F.col("tag").alias("tag_b"), F.col("n").alias("videos_b")), "tag_b"))
+    lift = F.col("videos").cast("double") * videos.count() / (F.col("videos_a").cast("double") * F.col("videos_b"))
+    return out.select("tag_a", "tag_b", "videos", "videos_a", "videos_b", lift.alias("lift"))
+
+
 def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags in trending video descriptions, as distinct videos per region."""
     clean = inputs.clean_videos(spark, root)
@@ -78,6 +100,14 @@ def reupload_near_duplicates(spark: SparkSession, root: str, threshold: float =
 TAG_FREQUENCY_SQL = with_views("cur_rows") + """
 , t AS (SELECT id, region, lower(trim(unnest(snippet.tags))) AS tag FROM cur_rows)
 SELECT tag, count(DISTINCT id) AS videos, count(DISTINCT region) AS regions FROM t WHERE tag <> '' GROUP BY tag"""
+TAG_PAIR_AFFINITY_SQL = with_views("cur_rows") + """
+, u AS (SELECT id, lower(trim(unnest(snippet.tags))) AS tag FROM cur_rows),
+  t AS (SELECT DISTINCT id, tag FROM u WHERE tag <> ''),
+  c AS (SELECT tag, count(*) AS n FROM t GROUP BY tag),
+  p AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS videos FROM t a JOIN t b ON a.id = b.id AND a.tag < b.tag GROUP BY ALL)
+SELECT tag_a, tag_b, videos, ca.n AS videos_a, cb.n AS videos_b,
+       CAST(videos AS DOUBLE) * (SELECT count(DISTINCT id) FROM t) / (CAST(ca.n AS DOUBLE) * cb.n) AS lift
+FROM p JOIN c ca ON ca.tag = tag_a JOIN c cb ON cb.tag = tag_b"""
 HASHTAG_COUNTS_SQL = with_views("clean_videos") + """
 , h AS (SELECT DISTINCT region, id, lower(unnest(regexp_extract_all(snippet_description, '#[\\pL\\pN_]+'))) AS hashtag
         FROM clean_videos)
