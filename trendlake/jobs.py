@@ -44,6 +44,7 @@ JOBS: dict[str, Job] = {
     "chart_churn": charts.chart_churn,
     "rank_movement": charts.rank_movement,
     "peak_position": charts.peak_position,
+    "snapshot_rank_distribution": charts.snapshot_rank_distribution,
     "viral_threshold_crossings": charts.viral_threshold_crossings,
     "snapshot_summary": charts.snapshot_summary,
     "publish_to_trend_lag": charts.publish_to_trend_lag,

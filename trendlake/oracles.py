@@ -38,6 +38,7 @@ def oracle_queries() -> dict[str, str]:
         "chart_churn": charts.CHART_CHURN_SQL,
         "rank_movement": charts.RANK_MOVEMENT_SQL,
         "peak_position": charts.PEAK_POSITION_SQL,
+        "snapshot_rank_distribution": charts.SNAPSHOT_RANK_DISTRIBUTION_SQL,
         "viral_threshold_crossings": charts.VIRAL_THRESHOLD_CROSSINGS_SQL,
         "snapshot_summary": charts.SNAPSHOT_SUMMARY_SQL,
         "publish_to_trend_lag": charts.PUBLISH_TO_TREND_LAG_SQL,

@@ -187,6 +187,32 @@ def language_mix(spark: SparkSession, root: str) -> DataFrame:
                             (F.col("videos").cast("double") / F.col("_ids")).alias("share")))
 
 
+def snapshot_rank_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """How each category's served videos spread over a snapshot's chart: extremes, quartiles and median of their ranks.
+
+    Quartiles are read off the videos' places within the category, so no group is held in memory.
+    """
+    group = [*SNAPSHOT, "category_id"]
+    served = inputs.serving(spark, root).select(*group, "id", "category_title")
+    served = served.groupBy(*group, "id").agg(F.min("category_title").alias("category_title"))
+    ranks = _ranked_items(spark, root).select(*SNAPSHOT, "id", F.col("rank").alias("chart_rank"))
+    placed = rank_within_groups(served.join(ranks, [*SNAPSHOT, "id"]), group, [F.col("chart_rank")], "place")
+    totals = placed.groupBy(*group).agg(F.count(F.lit(1)).alias("videos"))
+
+    def at_fraction(fraction: float):
+        """The rank at a fraction of the places, linear between two neighbours."""
+        spot = (F.col("videos") - 1) * F.lit(fraction) + 1
+        return F.sum(F.greatest(F.lit(0.0), 1 - F.abs(F.col("place") - spot)) * F.col("chart_rank"))
+
+    return (placed.join(totals, group).groupBy(*group, "videos")
+            .agg(F.min("category_title").alias("category_title"),
+                 F.min("chart_rank").alias("best_rank"), at_fraction(0.25).alias("lower_quartile"),
+                 at_fraction(0.5).alias("median_rank"), at_fraction(0.75).alias("upper_quartile"),
+                 F.max("chart_rank").alias("worst_rank"))
+            .select(*group, "category_title", "videos", "best_rank", "lower_quartile", "median_rank", "upper_quartile",
+                    "worst_rank"))
+
+
 # Reference SQL (DuckDB) for the results of the jobs above.
 DEDUPE_CHART_ITEMS_SQL = with_views("items") + """
 SELECT region, year, month, day, id, position, appearances, views FROM items"""
@@ -238,6 +264,12 @@ FROM ranked_items a JOIN ranked_items b ON a.region = b.region AND a.id = b.id A
 PEAK_POSITION_SQL = with_views("ranked_items") + """
 SELECT region, id, min(rank) AS best_rank, arg_min(date, (rank, date)) AS peak_day, count(DISTINCT date) AS days_on_chart
 FROM ranked_items GROUP BY region, id"""
+SNAPSHOT_RANK_DISTRIBUTION_SQL = with_views("ranked_items", "serving") + """
+, s AS (SELECT region, year, month, day, category_id, id, min(category_title) AS title FROM serving GROUP BY ALL)
+SELECT region, year, month, day, category_id, min(s.title) AS category_title, count(*) AS videos, min(rank) AS best_rank,
+       quantile_cont(CAST(rank AS DOUBLE), 0.25) AS lower_quartile, quantile_cont(CAST(rank AS DOUBLE), 0.5) AS median_rank,
+       quantile_cont(CAST(rank AS DOUBLE), 0.75) AS upper_quartile, max(rank) AS worst_rank
+FROM s JOIN ranked_items USING (region, year, month, day, id) GROUP BY region, year, month, day, category_id"""
 VIRAL_THRESHOLD_CROSSINGS_SQL = with_views("items") + """
 , t AS (SELECT unnest([1000000, 10000000, 100000000]) AS threshold)
 SELECT id, CAST(threshold AS BIGINT) AS threshold, min(date) AS first_day, arg_min(region, (date, region)) AS first_region
