@@ -138,6 +138,27 @@ def test_near_copies(docs, nothing, made_up):
     assert near_copies.without_near_copies(nothing).isEmpty()
 
 
+def edited(words, places):
+    """The text of ``words`` with a new word at each of ``places``."""
+    return " ".join(f"new{i}" if i in places else w for i, w in enumerate(words))
+
+
+def test_near_copies_meet_beside_a_central_text(spark):
+    # Made-up texts: two near copies that share buckets only with a third text, which is less like either.
+    def buckets(text):
+        signature = near_copies.dart_signatures(near_copies.shingle_units([text.split()]), near_copies.BANDS * near_copies.ROWS)
+        return set(near_copies.band_buckets(signature, near_copies.BANDS)[0].tolist())
+
+    for seed in range(1000):
+        words = [f"w{seed}x{i}" for i in range(400)]
+        texts = [" ".join(words), edited(words, range(10, 100, 10)), edited(words, [*range(10, 60, 10), *range(210, 250, 10)])]
+        centre, one, other = map(buckets, texts)
+        if one & other and one & other <= centre and len(centre & (one | other)) > len(one & (centre | other)):
+            break
+    found = near_copies.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {0: 0, 1: 1, 2: 1}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     shares = []

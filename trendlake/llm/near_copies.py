@@ -5,16 +5,14 @@ width w.  Darts, whose places follow from hashes alone, are thrown into the regi
 coordinate of the signature keeps its earliest dart.  Two texts share a coordinate with the
 probability of their weighted Jaccard similarity.  Bands of coordinates name buckets.
 
-Texts of a bucket are compared with the bucket's most central text, not with one another, so a
-large group of copies costs as many comparisons as it has members.  Each comparison counts the
-shared shingles exactly.  Texts that miss the centre go on to the next most central one among them, for as long as that
-finds copies.
+Every two texts of a bucket are compared by their shared shingles, unless other links already connect
+them.  Large buckets are dealt out in parts, two of which meet in one task.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +20,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.llm.storage import read_table, stored
+from trendlake.operators.joins import bounded_side
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: A pair of similarity 0.8 shares no bucket in 1 of 38,000 cases: (1 - 0.8 ** ROWS) ** BANDS.
 BANDS, ROWS = 20, 4
-#: Further centres are tried while more than this share of the comparisons finds a copy.
-LEAST_YIELD = 0.001
+#: Texts of a bucket, and bytes of their shingles, in one part.
+PART_TEXTS, PART_BYTES = 256, 8 << 20
 #: Words that a task hashes at a time, few enough for the processor's cache, and that it sketches at a time.
 HASHED_WORDS, SKETCHED_WORDS = 10_000, 100_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -80,7 +79,7 @@ def shingle_units(texts: list[list[str]]) -> list[np.ndarray]:
     return units
 
 
-def by_size(texts: list[list[str]], most: int) -> Iterator[list[list[str]]]:
+def by_size(texts: Iterable[list[str]], most: int) -> Iterator[list[list[str]]]:
     """Groups of texts in order, each of at most ``most`` words or one text."""
     group, words = [], 0
     for text in texts:
@@ -144,7 +143,7 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
     def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for group in by_size([(t or "").lower().split() for t in batch.column(2).to_pylist()], SKETCHED_WORDS):
+            for group in by_size(((t or "").lower().split() for t in batch.column(2).to_pylist()), SKETCHED_WORDS):
                 rows, at = batch.slice(at, len(group)), at + len(group)
                 nodes = rows.column(1).to_numpy().copy()
                 buckets, kept = [[]] * len(group), [b""] * len(group)
@@ -163,51 +162,60 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
         sketched, f"doc_id {kind}, place long, node long, buckets array<long>, units binary"), "sketches")
 
 
-def similar_pairs(pairs: DataFrame, units: DataFrame, similarity: float) -> DataFrame:
-    """Add ``similar`` to ``pairs`` (``node``, ``centre``): whether their weighted Jaccard similarity reaches ``similarity``."""
+def spanning_links(units: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Pairs of texts of ``similarity`` or more that connect all texts which any such pairs connect.
 
-    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for left, right in zip(batch.column(2), batch.column(3), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint32) for x in (left, right))
-                shared = 0
-                if min(len(a), len(b)) >= similarity * max(len(a), len(b)):
-                    both = np.concatenate([a, b])
-                    both.sort(kind="stable")
-                    shared = int((both[1:] == both[:-1]).sum())
-                found.append(shared >= similarity * (len(a) + len(b) - shared))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found)], ["node", "centre", "similar"])
-
-    return (pairs.join(units, "node").join(units.select(F.col("node").alias("centre"), F.col("units").alias("centre_units")), "centre")
-            .select("node", "centre", "units", "centre_units").mapInArrow(compared, "node long, centre long, similar boolean"))
+    A text is compared with all others, unless it is in the largest class found so far: of two
+    texts in different classes, one is outside the largest.
+    """
+    sizes = np.array([len(u) for u in units])
+    starts = np.cumsum(sizes) - sizes
+    distinct, shingles = np.unique(np.concatenate(units), return_inverse=True)
+    label, waiting, links = np.arange(len(units)), np.ones(len(units), bool), []
+    while True:
+        left = np.flatnonzero(waiting & (label != np.bincount(label).argmax()))
+        if not len(left):
+            return links
+        one = left[0]
+        waiting[one] = False
+        own = np.zeros(len(distinct), np.int32)
+        own[shingles[starts[one]:starts[one] + sizes[one]]] = 1
+        shared = np.add.reduceat(own[shingles], starts)
+        near = np.flatnonzero((shared >= similarity * (sizes + sizes[one] - shared)) & (label != label[one]))
+        classes, first = np.unique(label[near], return_index=True)
+        links.extend((int(one), int(other)) for other in near[first])
+        label[np.isin(label, classes)] = label[one]
 
 
 def link_nodes(sketches: DataFrame, similarity: float) -> DataFrame:
-    """Links between different texts, each of a text and a centre of one of its buckets: ``node``, ``centre``."""
-    members = sketches.select("node", F.explode("buckets").alias("bucket")).distinct()
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    crowded = stored(members.join(sizes, "bucket"), "members")
-    # The text that meets most others over all its buckets is the most central one.
-    reach = stored(crowded.groupBy("node").agg(F.sum("size").alias("reach")), "reach")
-    units = stored(sketches.select("node", "units").join(reach.select("node"), "node", "left_semi").dropDuplicates(["node"]), "units")
-    waiting, links = crowded.drop("size").join(reach, "node"), None
-    while True:
-        waiting = stored(waiting, "waiting")
-        centres = (waiting.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("top"), F.count("*").alias("n"))
-                   .where("n > 1").select("bucket", F.col("top.node").alias("centre")))
-        asked = waiting.join(centres, "bucket").where("node != centre")
-        judged = stored(similar_pairs(asked.select("node", "centre").distinct(), units, similarity), "judged")
-        new = judged.where("similar").select("node", "centre")
-        links = new if links is None else links.unionByName(new)
-        if new.count() <= LEAST_YIELD * judged.count():
-            return links
-        waiting = asked.join(judged.where(~F.col("similar")), ["node", "centre"]).select("bucket", "node", "reach")
+    """Links that connect all different texts which share a bucket and are similar: ``node``, ``other``."""
+    texts = sketches.select("node", "buckets", F.length("units").alias("bytes")).dropDuplicates(["node"])
+    members = texts.select("node", F.explode("buckets").alias("bucket"), "bytes")
+    parts = F.ceil(F.greatest(F.col("size") / PART_TEXTS, F.col("bytes") / PART_BYTES))
+    # Of buckets with the same texts, one is enough.
+    buckets = (members.groupBy("bucket").agg(F.count("*").alias("size"), F.sum("bytes").alias("bytes"), F.bit_xor("node").alias("texts"))
+               .where("size > 1").groupBy("size", "bytes", "texts").agg(F.min("bucket").alias("bucket")).select("bucket", parts.alias("parts")))
+    crowded = stored(members.drop("bytes").join(buckets, "bucket"), "crowded")
+    nodes = bounded_side(crowded.select("node").distinct())
+    units = sketches.select("node", "units").join(nodes, "node", "left_semi").dropDuplicates(["node"])
+    # Each part meets every other part of its bucket; a single part meets itself.
+    part = F.pmod("node", "parts")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda o: (o != part) | (F.col("parts") == 1))
+    meetings = (crowded.join(units, "node").select("bucket", "node", "units", part.alias("part"), F.explode(others).alias("with"))
+                .select("bucket", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "node", "units"))
+
+    def linked(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_numpy()
+        found = spanning_links([np.frombuffer(u.as_buffer(), np.uint32) for u in table["units"]], similarity)
+        pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
+        return pa.table({"node": pairs[:, 0], "other": pairs[:, 1]})
+
+    return stored(meetings.groupBy("bucket", "low", "high").applyInArrow(linked, "node long, other long").distinct(), "links")
 
 
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: ``node``, ``class``."""
-    edges = stored(links.select("node", F.col("centre").alias("other")).union(links.select("centre", "node")).distinct(), "edges")
+    edges = stored(links.select("node", "other").union(links.select("other", "node")).distinct(), "edges")
     labels = stored(edges.groupBy("node").agg(F.min("other").alias("other")).select("node", F.least("node", "other").alias("class")), "labels")
     while True:
         near = edges.join(labels.select(F.col("node").alias("other"), "class"), "other").groupBy("node").agg(F.min("class").alias("near"))
