@@ -159,6 +159,23 @@ def test_near_copies_meet_beside_a_central_text(spark):
     assert {r.doc_id: r.class_id for r in found.collect()} == {0: 0, 1: 1, 2: 1}
 
 
+def test_near_copies_of_matched_texts(spark):
+    # Made-up texts: light copies of one text, and for each a copy of its own that is less like the first text.
+    words = [f"w{i}" for i in range(400)]
+    rng, texts = random.Random(2), [" ".join(words)]
+    for _ in range(300):
+        places = rng.sample(range(5, 395, 5), 16)
+        texts += [edited(words, places[:8]), edited(words, places)]
+    shingles = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    label = list(range(len(texts)))
+    for i, a in enumerate(shingles):
+        for j, b in enumerate(shingles[:i]):
+            if label[i] != label[j] and len(a & b) >= 0.8 * len(a | b):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    found = near_copies.find_near_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.class_id for r in found.orderBy("doc_id").collect()] == label
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(3)
     shares = []
