@@ -207,10 +207,70 @@ def test_licence_rules(spark, nothing):
                 "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED."),
             (7, "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND. Permission is hereby granted, free of charge, to any person obtaining a copy of this software.")]
     found = {(r.doc_id, r.licence, r.evidence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert found == {(1, "MIT", "notice"), (6, "MIT", "text")}
+    assert found == {(1, "MIT", "notice"), (5, "Apache-2.0", "notice"), (6, "MIT", "text")}
     assert licences.find_licences(nothing).isEmpty()
 
 
+#: Headers and texts as the licences publish them, shortened after the sentences that tell them apart.
+PUBLISHED = {
+    ("Apache-2.0", "header"): """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.""",
+    ("Apache-2.0", "text"): "                 Apache License\n           Version 2.0, January 2004\n        http://www.apache.org/licenses/\n\nTERMS",
+    ("MIT", "text"): """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED.""",
+    ("MIT", "notice"): "The MIT License (MIT)\n\nCopyright (c) 2020",
+    ("ISC", "text"): """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE.""",
+    ("BSD-3-Clause", "text"): """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer.
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived
+from this software without specific prior written permission.""",
+    ("GPL-3.0", "header"): """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    ("GPL-3.0", "text"): "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright",
+    ("MPL-2.0", "notice"): """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    ("CC-BY-4.0", "notice"): "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    ("CC-BY-NC-4.0", "notice"): "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ("CC-BY-SA-4.0", "notice"): "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ("CC0-1.0", "notice"): "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ("Proprietary", "notice"): "Copyright 2020 The Author. All rights reserved.",
+}
+
+
+def test_published_licence_wording(spark):
+    # Each text also comes as a source comment, where no line is empty.
+    texts = [(i, "\n".join(lead + line for line in text.split("\n"))) for lead in ("", " * ") for i, text in enumerate(PUBLISHED.values())]
+    found = defaultdict(set)
+    for r in licences.find_licences(spark.createDataFrame([(f"{n}", t) for n, (_, t) in enumerate(texts)], "doc_id string, text string")).collect():
+        found[int(r.doc_id)].add((r.licence, r.evidence))
+    for n, (i, text) in enumerate(texts):
+        rule = list(PUBLISHED)[i]
+        assert rule in found[n], text
+        assert {licence for licence, _ in found[n]} <= {rule[0], "BSD-2-Clause" if rule[0] == "BSD-3-Clause" else rule[0]}
+
+
 def test_words_have_the_ids_of_the_whole_text():
     tokenizer = tokens.load_tokenizer(tokens.tokenizer_definition())
     special = tokens.special_pattern(tokenizer)

@@ -16,33 +16,37 @@ from trendlake.llm.storage import read_table
 
 #: Known licence sentences by identifier.  ``*`` stands for any words.
 SENTENCES = {
-    "apache-notice": "Licensed under the Apache License, Version 2.0",
-    "apache-compliance": "you may not use this file except in compliance with the License",
-    "apache-basis": "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS *",
+    "apache-notice": "* Licensed under the Apache License, Version 2.0 *",
+    "apache-compliance": "* you may not use this file except in compliance with the License *",
+    "apache-basis": "* Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS *",
     "apache-title": "Apache License Version 2.0, January 2004 *",
-    "mit-notice": "Released under the MIT License",
-    "mit-licensed": "* licensed under the MIT License",
+    "mit-notice": "* Released under the MIT License *",
+    "mit-licensed": "* licensed under the MIT License *",
     "mit-title": "The MIT License *",
-    "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software *",
-    "mit-condition": "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software",
-    "as-is": "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND *",
-    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted *",
-    "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted *",
+    "mit-grant": "* Permission is hereby granted, free of charge, to any person obtaining a copy of this software *",
+    "mit-condition": "* The above copyright notice and this permission notice * shall be included in all copies or substantial portions of the Software *",
+    "as-is": "* THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND *",
+    "isc-grant": "* Permission to use, copy, modify, and * distribute this software for any purpose with or without fee is hereby granted *",
+    "isc-condition": "* is hereby granted, provided that the above copyright notice and this permission notice appear in all copies *",
+    "isc-disclaimer": "* THE SOFTWARE IS PROVIDED \"AS IS\" AND * DISCLAIMS ALL WARRANTIES *",
+    "bsd-grant": "* Redistribution and use in source and binary forms, with or without modification, are permitted *",
     "bsd-source": "* Redistributions of source code must retain the above copyright notice *",
     "bsd-binary": "* Redistributions in binary form must reproduce the above copyright notice *",
     "bsd-endorse": "* Neither the name of * may be used to endorse or promote products *",
-    "gpl3-notice": "This work is licensed under the GNU General Public License, version 3",
-    "gpl-free": "* is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License *",
+    "gpl3-notice": "* This work is licensed under the GNU General Public License, version 3 *",
+    "gpl-free": "* is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License * version 3 *",
     "gpl-hope": "* distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY *",
     "gpl-title": "GNU GENERAL PUBLIC LICENSE Version 3 *",
-    "mpl-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "cc-by-nc": "Licensed under CC BY-NC 4.0",
-    "cc-by-nc-work": "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
-    "cc-by": "Licensed under CC BY 4.0",
-    "cc-by-work": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "cc-by-sa": "Licensed under CC BY-SA 4.0",
+    "mpl-notice": "* This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0 *",
+    "cc-by-nc": "* Licensed under CC BY-NC 4.0 *",
+    "cc-by-nc-work": "* This work is licensed under * Creative Commons Attribution-NonCommercial 4.0 International License *",
+    "cc-by": "* Licensed under CC BY 4.0 *",
+    "cc-by-work": "* This work is licensed under * Creative Commons Attribution 4.0 International License *",
+    "cc-by-sa": "* Licensed under CC BY-SA 4.0 *",
+    "cc-by-sa-work": "* This work is licensed under * Creative Commons Attribution-ShareAlike 4.0 International License *",
+    "cc0-waiver": "* waived all copyright and related or neighboring rights to *",
     "cc0": "* dedicated to the public domain *",
-    "reserved": "All rights reserved",
+    "reserved": "* All rights reserved",
 }
 #: Rules: licence, kind of evidence, and the identifiers that must follow one another in this order.
 RULES = [
@@ -54,6 +58,7 @@ RULES = [
     ("MIT", "notice", ["mit-title"]),
     ("MIT", "text", ["mit-grant", "mit-condition", "as-is"]),
     ("ISC", "text", ["isc-grant", "as-is"]),
+    ("ISC", "text", ["isc-grant", "isc-condition", "isc-disclaimer"]),
     ("BSD-2-Clause", "text", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", "text", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("GPL-3.0", "notice", ["gpl3-notice"]),
@@ -65,13 +70,15 @@ RULES = [
     ("CC-BY-4.0", "notice", ["cc-by"]),
     ("CC-BY-4.0", "notice", ["cc-by-work"]),
     ("CC-BY-SA-4.0", "notice", ["cc-by-sa"]),
+    ("CC-BY-SA-4.0", "notice", ["cc-by-sa-work"]),
     ("CC0-1.0", "notice", ["cc0"]),
+    ("CC0-1.0", "notice", ["cc0-waiver"]),
     ("Proprietary", "notice", ["reserved"]),
 ]
 #: Every known sentence holds one of these, so texts and sentences without them need no further look.
-CUE = r"(?i)licen[sc]e|permi(?:ssion|tted)|copyright|warranty|redistribut|endorse|public domain|rights reserved|CC BY"
-#: A sentence ends at a stop before white space, at an empty line, or at the end of the text.
-SENTENCE_END = r"(?<=[.!?;:])\s+|\n\s*\n"
+CUE = r"(?i)licen[sc]e|permi(?:ssion|tted)|copyright|warrant|redistribut|endorse|public domain|rights reserved|CC BY"
+#: A sentence ends at a stop before white space, but not after "v.", at an empty line, or at the end of the text.
+SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n\s*\n"
 
 
 def normalised(sentence: Column) -> Column:
@@ -79,10 +86,14 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def fixed_parts(sentence: str) -> list[str]:
+    """The normalised words of a known sentence between its wildcards."""
+    return [" ".join(re.findall(r"\w+", part.lower())) for part in sentence.split("*")]
+
+
 def sentence_pattern(sentence: str) -> str:
     """Pattern of a known sentence over normalised text."""
-    parts = [" ".join(re.findall(r"\w+", part.lower())) for part in sentence.split("*")]
-    return "^" + ".*".join(parts) + "$"
+    return "^" + ".*".join(rf"\b{part}\b" if part else "" for part in fixed_parts(sentence)) + "$"
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
@@ -99,10 +110,13 @@ def find_licences(docs: DataFrame) -> DataFrame:
     # A sentence as a whole comes as line -1, its lines after it.
     units = sentences.select("doc_id", "body", "nth", F.posexplode(F.concat(
         F.array("sentence"), F.when(F.instr("sentence", "\n") > 0, F.split("sentence", "\n")).otherwise(F.array()))).alias("line", "unit"))
-    known = F.array(*[F.when(F.col("words").rlike(sentence_pattern(s)), F.lit(name)) for name, s in SENTENCES.items()])
+    # Known sentences that share a sentence of the text are in the order in which they begin.
+    known = F.array(*[F.when(F.col("words").rlike(sentence_pattern(s)), F.struct(
+        F.instr("words", next(filter(None, fixed_parts(s)))).alias("at"), F.lit(name).alias("sentence_id"))) for name, s in SENTENCES.items()])
     found = (units.select("doc_id", "body", "nth", "line", normalised(F.col("unit")).alias("words"))
-             .select("doc_id", "body", "nth", "line", F.explode(F.array_compact(known)).alias("sentence_id")))
-    ordered = (found.groupBy("doc_id", "body").agg(F.sort_array(F.collect_set(F.struct("nth", "line", "sentence_id"))).alias("found"))
+             .select("doc_id", "body", "nth", "line", F.explode(F.array_compact(known)).alias("known"))
+             .select("doc_id", "body", "nth", "line", "known.*"))
+    ordered = (found.groupBy("doc_id", "body").agg(F.sort_array(F.collect_set(F.struct("nth", "line", "at", "sentence_id"))).alias("found"))
                .select("doc_id", F.col("found.sentence_id").alias("sentence_ids")))
     sequence = F.concat(F.lit(" "), F.array_join("sentence_ids", "  "), F.lit(" "))
     matched = F.array(*[F.when(sequence.rlike(".*".join(f" {i} " for i in ids)),
