@@ -28,6 +28,15 @@ def test_main_text(spark):
     assert pages.extract_text(spark.createDataFrame([], "page_id long, url string, html string")).isEmpty()
 
 
+def test_headline_and_lead_beside_an_inner_body(spark):
+    # Made-up pages whose paragraphs are in a container of their own.
+    long = "many words of the body " * 30
+    rows = [(10 * n + i, f"http://{n}.example.com/{i}", f"<body><div>Same</div><{tag}><h1>Title {i}</h1><p>Lead {i}</p><div><p>{i} {long}</p><p>End {i}</p></div></{tag}></body>")
+            for n, tag in enumerate(["article", "main", "section"]) for i in range(4)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {p: f"Title {p % 10}\nLead {p % 10}\n{p % 10} {long.strip()}\nEnd {p % 10}" for p, _, _ in rows}
+
+
 def test_events_fold_into_final_messages(spark):
     # Made up: a log with streamed deltas, an edit and a regeneration.
     log = [(1, 1, "message", None, "user", "helo"), (1, 2, "message", None, "assistant", None), (1, 3, "delta", None, None, "Hi"),

@@ -2,8 +2,10 @@
 
 Pages of one host share a template.  Their trees, without menus, adverts and other side parts, are
 aligned by simple tree matching; nodes whose text stays the same belong to the template, and nodes
-whose text varies are filled slots.  The innermost container that holds nearly all varying text is
-the host's content slot, and everything inside it is a page's main text.
+whose text varies are filled slots.  The innermost container that holds nearly all varying text shows
+where the content is.  The host's content slot is the innermost container around it that holds all
+varying text of the main or article element, or of the page if there is none; everything inside the
+slot is a page's main text.
 """
 
 from __future__ import annotations
@@ -41,7 +43,7 @@ SIDE_NAMES = frozenset("""ad ads adsense advert adverts advertisement advertisin
     pagination popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 #: The page itself and its main parts are never side parts, whatever their class says.
 MAIN_TAGS = frozenset("html body main article".split())
-#: The content slot holds at least this share of a host's varying text.
+#: The content is where at least this share of a host's varying text, or of a page's text, is.
 SLOT_SHARE = 0.9
 #: Pages aligned with one another at a time.
 ALIGNED = 1000
@@ -227,9 +229,16 @@ def content_slots(pages: DataFrame) -> DataFrame:
     of_host = Window.partitionBy("host")
     weight = F.when(F.max("varying").over(of_host) > 0, F.col("varying")).otherwise(F.col("total"))
     depth = F.size(F.split("slot", "/"))
-    return (sums.withColumn("weight", weight).withColumn("most", F.max("weight").over(of_host))
-            .where(F.col("weight") >= SLOT_SHARE * F.col("most"))
-            .groupBy("host").agg(F.max_by("slot", F.struct(depth, "weight", "slot")).alias("slot")))
+    order = F.struct(depth, "weight", "slot")
+    weighed = sums.withColumn("weight", weight).withColumn("most", F.max("weight").over(of_host))
+    inner = F.max_by(F.when(F.col("weight") >= SLOT_SHARE * F.col("most"), F.col("slot")),
+                     F.when(F.col("weight") >= SLOT_SHARE * F.col("most"), order)).over(of_host)
+    # All varying text of the outermost main or article element around the inner slot, or of the page.
+    main = F.regexp_extract("inner", "^.*?/(?:article|main)(?=/|$)", 0)
+    whole = F.coalesce(F.max(F.when(F.col("slot") == main, F.col("weight"))).over(of_host), F.col("most"))
+    return (weighed.withColumn("inner", inner).withColumn("whole", whole)
+            .where(F.concat("inner", F.lit("/")).startswith(F.concat("slot", F.lit("/"))) & (F.col("weight") >= F.col("whole")))
+            .groupBy("host").agg(F.max_by("slot", order).alias("slot")))
 
 
 def slot_nodes(root: Node, slot: str) -> list[Node]:
