@@ -37,6 +37,15 @@ def test_headline_and_lead_beside_an_inner_body(spark):
     assert {r.page_id: r.text for r in found} == {p: f"Title {p % 10}\nLead {p % 10}\n{p % 10} {long.strip()}\nEnd {p % 10}" for p, _, _ in rows}
 
 
+def test_names_of_side_parts_are_hints(spark):
+    # Made-up pages: a wrapper named after its sidebar, sections named after their titles, and real side parts.
+    rows = [(i, f"http://one.example.com/{i}", f"<body><div class='layout sidebar'><div class='cookie-banner'>We use cookies {i}</div><article><h1 id='search'>Search {i}</h1>"
+             f"<p>Text {i}</p><section id='related-work'><h2 id='comments'>Work {i}</h2><p>Others {i}</p></section><div id='search-trees'>Trees {i}</div>"
+             f"<div class='comment-list'><article>Reader {i}</article></div></article></div></body>") for i in range(4)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Search {i}\nText {i}\nWork {i}\nOthers {i}\nTrees {i}" for i in range(4)}
+
+
 def test_events_fold_into_final_messages(spark):
     # Made up: a log with streamed deltas, an edit and a regeneration.
     log = [(1, 1, "message", None, "user", "helo"), (1, 2, "message", None, "assistant", None), (1, 3, "delta", None, None, "Hi"),

@@ -28,7 +28,7 @@ TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
     r"|<(?P<raw>script|style|noscript|template|iframe|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^<>"']|"[^"<]*"|'[^'<]*'|["'])*+)>?""", re.DOTALL | re.IGNORECASE)
-NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that begin a block of text; all others are part of the block around them.
 BLOCKS = frozenset("""address article aside blockquote body button center dd details dialog div dl dt fieldset figcaption figure
@@ -41,6 +41,10 @@ SIDE_TAGS = frozenset("nav header footer aside form button select dialog menu he
 SIDE_NAMES = frozenset("""ad ads adsense advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo
     complementary cookie cookies consent disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice overlay
     pagination popup promo promoted related search share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that may stand beside those in one name, as in ``comment-list``; with any other word, as in ``related-work``, it names something else.
+PLACE_NAMES = frozenset("""area bar block bottom box button buttons container content form inner item items left links list main outer page panel post
+    posts right section site slot text top unit wrap wrapper""".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: The page itself and its main parts are never side parts, whatever their class says.
 MAIN_TAGS = frozenset("html body main article".split())
 #: The content is where at least this share of a host's varying text, or of a page's text, is.
@@ -52,10 +56,41 @@ ALIGNED = 1000
 class Node:
     """An element with its text and child elements in page order."""
 
-    __slots__ = ("tag", "parts")
+    __slots__ = ("tag", "parts", "side", "size", "mains")
 
-    def __init__(self, tag: str):
-        self.tag, self.parts = tag, []
+    def __init__(self, tag: str, side: bool = False):
+        self.tag, self.parts, self.side = tag, [], side
+
+
+def is_side_name(tag: str, attributes: str) -> bool:
+    """Whether a class, id or role names a side part; the id of a heading comes from its title and doesn't count."""
+    names = [name for kind, *values in NAMES.findall(attributes) if tag not in HEADINGS or kind.lower() != "id" for name in "".join(values).lower().split()]
+    words = [set(re.findall(r"[^\W_]+", name)) for name in names]
+    return any(not SIDE_NAMES.isdisjoint(w) and w <= SIDE_NAMES | PLACE_NAMES for w in words)
+
+
+def weigh(node: Node) -> None:
+    """Set the length of the text in each node, and the number of its outermost articles, or of main elements without any."""
+    node.size, node.mains = 0, 0
+    for part in node.parts:
+        if isinstance(part, Node):
+            weigh(part)
+            node.size += part.size
+            node.mains += part.mains
+        else:
+            node.size += len(part.strip())
+    if node.tag == "article" or node.tag == "main" and not node.mains:
+        node.mains = 1
+
+
+def drop_side_parts(node: Node, size: int, mains: int) -> None:
+    """Remove elements with the name of a side part, but not one around all articles, or nearly all text where there are none."""
+    if node.tag == "article":  # articles inside it are comments and the like
+        size, mains = node.size, 0
+    node.parts = [p for p in node.parts if isinstance(p, str) or not p.side or (p.mains == mains if mains else p.size >= SLOT_SHARE * size)]
+    for part in node.parts:
+        if isinstance(part, Node):
+            drop_side_parts(part, size, mains)
 
 
 def parse(source: str) -> Node:
@@ -100,17 +135,17 @@ def parse(source: str) -> Node:
         if parent is None or tag in SIDE_TAGS:
             stack.append((None, tag))
             continue
-        names = " ".join("".join(m) for m in NAMES.findall(token["rest"])) if "=" in token["rest"] else ""
-        if names and tag not in MAIN_TAGS and not SIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names.lower())):
-            stack.append((None, tag))
-        elif tag in BLOCKS:
-            child = Node(tag)
+        side = "=" in token["rest"] and tag not in MAIN_TAGS and is_side_name(tag, token["rest"])
+        if side or tag in BLOCKS:
+            child = Node(tag, side)
             parent.parts.append(child)
             stack.append((child, tag))
         else:
             stack.append((parent, tag))
     if at < len(source) and node() is not None:
         node().parts.append(source[at:])
+    weigh(root)
+    drop_side_parts(root, root.size, root.mains)
     return root
 
 
