@@ -198,6 +198,16 @@ def test_quality_on_held_out_labels(spark, docs, nothing):
     assert quality.good_documents(nothing, labels).isEmpty()
 
 
+def test_quality_learns_words(spark):
+    # Made-up texts whose good and bad words have the same length and letters.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(600)]
+    rows = [(i, " ".join(rng.choices(words[:400] if i % 2 else words[200:], k=80)), i % 2) for i in range(1000)]
+    texts = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_documents(texts.drop("quality"), texts.where("doc_id % 4 < 2").select("doc_id", "quality")).collect()
+    assert np.mean([r.kept == (r.doc_id % 2 == 1) for r in scored if r.doc_id % 4 >= 2]) >= 0.95
+
+
 def test_licence_rules(spark, nothing):
     # Made up: licence texts with line breaks inside sentences and other sentences between them.
     rows = [(1, "Some words.\nReleased under the MIT License."), (2, None), (3, ""), (4, "A license to travel."),

@@ -4,14 +4,15 @@ Two generative models over hashed n-grams, one of good labelled texts and one of
 give each document a log weight: how much likelier the good texts' model makes it.  Gumbel noise
 turns the weights into a sample without replacement, taken with one threshold.
 
-The n-grams are runs of four character classes, so that they also speak for words never seen
-before, and repetitions of a word right after itself or after one other word.
+The n-grams are words, pairs of neighbouring words, and runs of four character classes, which also
+speak for words never seen before, and repetitions of a word right after itself or after one other word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ LABELLED = 50_000
 BUCKET_BITS = 14
 #: Behind the hashed n-grams: words, words like the one before, words like the one before that.
 BUCKETS = (1 << BUCKET_BITS) + 3
+WORD_BITS = 16
+#: Added to found and expected counts of words, so that rare words weigh little.
+WORD_PRIOR = 5
 #: Bytes of a text that are counted at a time.
 SEGMENT = 1 << 20
 
@@ -50,12 +54,34 @@ def features(text: str, classes: bytes) -> Iterator[tuple[np.ndarray, np.ndarray
            np.array([len(words), sum(map(eq, words, words[1:])), sum(map(eq, words, words[2:]))]))
 
 
-def log_ratios(docs: DataFrame) -> np.ndarray:
-    """Log likelihood ratio of each bucket: good labelled texts against all texts (``text``, ``quality``)."""
+def word_buckets(text: str) -> np.ndarray:
+    """Buckets of the text's words and pairs of neighbouring words, whatever their case."""
+    words = text.lower().split()
+    hashes = np.fromiter(map(crc32, map(str.encode, words)), np.uint32, len(words))
+    pairs = (hashes[:-1] ^ hashes[:-1] >> np.uint32(15)) * np.uint32(0x85EBCA6B) + hashes[1:]
+    return (np.concatenate([hashes, pairs]) * np.uint32(2654435761)) >> np.uint32(32 - WORD_BITS)
+
+
+def word_weight(text: str, raw: np.ndarray, good: np.ndarray, counted: bool) -> float:
+    """Log likelihood ratio of the text's words, from counts in all and in good labelled texts.
+
+    A text that is ``counted`` among the good ones is weighed without its own words, like a text never seen before.
+    """
+    buckets, times = np.unique(word_buckets(text), return_counts=True)
+    own = times if counted else 0
+    expected = raw[buckets] * ((good.sum() - np.sum(own)) / max(raw.sum(), 1))
+    return float((times * np.log((good[buckets] - own + WORD_PRIOR) / (expected + WORD_PRIOR))).sum())
+
+
+def log_ratios(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """What good labelled texts and all texts (``text``, ``quality``) say about each bucket.
+
+    The first result has log likelihood ratios, the second the counts of word buckets in all and in good texts.
+    """
     classes = character_classes()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((2, BUCKETS), np.int64)
+        sums = np.zeros((2, BUCKETS + (1 << WORD_BITS)), np.int64)
         for batch in batches:
             for text, quality in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 for buckets, times in features(text or "", classes):
@@ -64,19 +90,23 @@ def log_ratios(docs: DataFrame) -> np.ndarray:
                     else:
                         found = np.zeros(BUCKETS, np.int64)
                         found[buckets] = times
-                    sums[0] += found
+                    sums[0, :BUCKETS] += found
                     if quality == 1:
-                        sums[1] += found
+                        sums[1, :BUCKETS] += found
+                words = word_buckets(text or "")
+                np.add.at(sums[0, BUCKETS:], words, 1)
+                if quality == 1:
+                    np.add.at(sums[1, BUCKETS:], words, 1)
         used = np.flatnonzero(sums[0])
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(sums[0][used]), pa.array(sums[1][used])], ["bucket", "raw", "good"])
 
-    sums = np.zeros((2, BUCKETS))
+    sums = np.zeros((2, BUCKETS + (1 << WORD_BITS)))
     totals = (docs.select("text", "quality").mapInArrow(count, "bucket long, raw long, good long")
               .groupBy("bucket").agg(F.sum("raw"), F.sum("good")))
     for bucket, raw, good in totals.collect():  # one row for each bucket at most
         sums[:, bucket] = raw, good
-    raw, good = (np.log((s + 1) / (s.sum() + BUCKETS)) for s in sums)
-    return good - raw
+    raw, good = (np.log((s + 1) / (s.sum() + BUCKETS)) for s in sums[:, :BUCKETS])
+    return good - raw, sums[:, BUCKETS:]
 
 
 def best_cut(weights: list[float], good: list[bool]) -> float:
@@ -102,12 +132,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED
               .orderBy(F.xxhash64("id"), "quality").limit(labelled).groupBy("id").agg(F.min("quality").alias("quality")))
     marked = (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("place"))
               .join(F.broadcast(stored(sample, "labelled")), F.col("doc_id") == F.col("id"), "left").drop("id"))
-    ratios, classes = log_ratios(marked), character_classes()
+    (ratios, word_counts), classes = log_ratios(marked), character_classes()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = [float(sum((ratios[buckets] * times).sum() for buckets, times in features(text or "", classes)))
-                       for text in batch.column("text").to_pylist()]
+                       + word_weight(text or "", *word_counts, quality == 1)
+                       for text, quality in zip(batch.column("text").to_pylist(), batch.column("quality").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("place"), batch.column("quality"), pa.array(weights, pa.float64())],
                                              ["doc_id", "place", "quality", "log_weight"])
 
