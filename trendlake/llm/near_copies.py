@@ -187,6 +187,17 @@ def spanning_links(units: list[np.ndarray], similarity: float) -> list[tuple[int
         label[np.isin(label, classes)] = label[one]
 
 
+def to_smallest(nodes: np.ndarray, links: list[tuple[int, int]]) -> np.ndarray:
+    """Pairs of each node that ``links`` connect with the smallest node that they connect it to."""
+    classes = {}
+    for pair in links:
+        one, other = (classes.get(i, [i]) for i in pair)
+        joined = one + other
+        classes.update(dict.fromkeys(joined, joined))
+    pairs = [(nodes[i], nodes[members].min()) for i, members in classes.items()]
+    return np.array([pair for pair in pairs if pair[0] != pair[1]], np.int64).reshape(-1, 2)
+
+
 def link_nodes(sketches: DataFrame, similarity: float) -> DataFrame:
     """Links that connect all different texts which share a bucket and are similar: ``node``, ``other``."""
     texts = sketches.select("node", "buckets", F.length("units").alias("bytes")).dropDuplicates(["node"])
@@ -207,7 +218,8 @@ def link_nodes(sketches: DataFrame, similarity: float) -> DataFrame:
     def linked(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
         found = spanning_links([np.frombuffer(u.as_buffer(), np.uint32) for u in table["units"]], similarity)
-        pairs = nodes[np.array(found, np.int64).reshape(-1, 2)]
+        # Buckets that hold the same near copies then give the same links, not a chain of their own each.
+        pairs = to_smallest(nodes, found)
         return pa.table({"node": pairs[:, 0], "other": pairs[:, 1]})
 
     return stored(meetings.groupBy("bucket", "low", "high").applyInArrow(linked, "node long, other long").distinct(), "links")
