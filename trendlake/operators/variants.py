@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def with_variant(df: DataFrame, column: str, *others) -> DataFrame:
+    """``others`` and the JSON text in ``column`` as ``v``; of an object's members with one name, the last counts."""
+    conf, name = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
+    before = conf.get(name)
+    # The setting belongs to the expression from the moment that it is resolved.
+    conf.set(name, "true")
+    try:
+        return df.select(*others, F.parse_json(F.col(column)).alias("v"))
+    finally:
+        conf.set(name, before)
+
+
 def merged_json_schema(df: DataFrame, column: str) -> str:
     """DDL type covering every JSON value in ``column`` (objects become structs).
 
@@ -15,7 +27,7 @@ def merged_json_schema(df: DataFrame, column: str) -> str:
     only the merged type string reaches the driver.  Conflicting leaf types and
     nulls are typed as strings, so values stay readable as text.
     """
-    merged = df.select(F.schema_of_variant_agg(F.parse_json(F.col(column)))).first()[0]
+    merged = with_variant(df, column).select(F.schema_of_variant_agg("v")).first()[0]
     if merged is None:
         return "STRUCT<>"
     ddl = merged.replace("OBJECT<", "STRUCT<")
@@ -30,8 +42,7 @@ def field_paths(df: DataFrame, key_cols: list[str], column: str) -> DataFrame:
     Objects are opened one level per step as ``map<string, variant>`` and
     exploded, so the work is spread over all rows at every depth.
     """
-    level = df.select(*key_cols, F.lit(None).cast("string").alias("path"),
-                      F.parse_json(F.col(column)).alias("v"))
+    level = with_variant(df, column, *key_cols, F.lit(None).cast("string").alias("path"))
     found = []
     while True:
         members = level.select(*key_cols, "path",

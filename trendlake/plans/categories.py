@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlake.functions.columns import snapshot_date
+from trendlake.operators.clean import clean_category_rows
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
 from trendlake.plans.sql_views import with_views
@@ -138,11 +139,12 @@ def category_title_history(spark: SparkSession, root: str) -> DataFrame:
     arrive doesn't matter and a rerun changes nothing.
     """
     days = lake_path(spark, root, "history", "category_days")
-    arrived = inputs.clean_categories(spark, root)
-    replace_snapshots(arrived, days)
+    lists = inputs.category_lists(spark, root)
+    arrived = clean_category_rows(lists)
+    replace_snapshots(arrived, days, cleared=lists)
     path = lake_path(spark, root, "history", "category_titles")
     history = title_history(read_or_empty(spark, days, arrived.schema))
-    replace_snapshots(history, path, partition_cols=["region"])
+    replace_snapshots(history, path, partition_cols=["region"], cleared=lists)
     stored = read_or_empty(spark, path, spark.createDataFrame([], HISTORY_SCHEMA).schema)
     return stored.select(*[c.split()[0] for c in HISTORY_SCHEMA.split(", ")])
 

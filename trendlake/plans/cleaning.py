@@ -18,7 +18,7 @@ from trendlake.plans import inputs
 from trendlake.schemas import CLEAN_CATEGORY_SCHEMA, CLEAN_VIDEO_SCHEMA, SNAPSHOT
 from trendlake.session import lake_path
 from trendlake.plans.sql_views import calendar_date_sql, strict_long_sql, with_views
-from trendlake.sinks import append_rows, read_or_empty, replace_snapshots
+from trendlake.sinks import append_rows, merge_by_key, read_or_empty, replace_snapshots
 
 STATUS_COLUMNS = ["dataset", *SNAPSHOT, "response_code", "msg", "rows"]
 
@@ -36,14 +36,17 @@ def status_path(spark: SparkSession, root: str) -> str:
 
 
 def log_status(status: DataFrame, log: str, objects: DataFrame | None = None) -> None:
-    """Append status rows: one per snapshot or, given the notified ``objects``, one per object key.
+    """Record status rows: one per snapshot and run or, given the notified ``objects``, one per object key.
 
+    An object's newer status replaces its older one, so redeliveries add no rows.
     ``objects`` has ``key`` and its snapshot; an object whose snapshot has no landed rows gets status 500.
     """
     if objects is not None:
         status = objects.select("key", *SNAPSHOT).distinct().join(status.drop("dataset"), SNAPSHOT, "left").select(
             "key", *SNAPSHOT, F.coalesce("response_code", F.lit(500)).alias("response_code"),
             F.coalesce("msg", F.lit("No landed rows found")).alias("msg"), F.coalesce("rows", F.lit(0)).alias("rows"))
+        merge_by_key(status.withColumn("recorded_at", F.current_timestamp()), log, ["key"], prefer=["recorded_at"])
+        return
     append_rows(status.withColumn("recorded_at", F.current_timestamp()), log)
 
 

@@ -11,11 +11,11 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from trendlake.schemas import SNAPSHOT
 from trendlake.session import checkpointed
@@ -31,13 +31,19 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet layer, or an empty frame of ``schema`` when nothing is stored yet."""
     if _path_exists(spark, path):
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            pass
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 
+def partition_files(spark: SparkSession, path: str) -> set[tuple[str, str]]:
+    """Partition folder, relative to ``path``, and name of every file of a stored layer; no file is opened."""
+    if not _path_exists(spark, path):
+        return set()
+    marker = path.rstrip("/").rsplit("/", 1)[-1] + "/"
+    files = spark.read.schema("unused string").parquet(path).inputFiles()
+    return {tuple(unquote(file.rpartition(marker)[2]).rpartition("/")[::2]) for file in files}
+
+
 def replace_snapshots(df: DataFrame, path: str, partition_cols=SNAPSHOT,
                       cleared: DataFrame | None = None, compression: str = "snappy") -> None:
     """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
@@ -48,23 +54,25 @@ def replace_snapshots(df: DataFrame, path: str, partition_cols=SNAPSHOT,
     partition few while adaptive execution splits a partition that is too large.
     """
     spark = df.sparkSession
+    covered = [] if cleared is None else cleared.select(*partition_cols).distinct().collect()
+    before = partition_files(spark, path) if covered else set()
     (df.hint("rebalance", *partition_cols)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .option("compression", compression)
        .partitionBy(*partition_cols)
        .parquet(path))
-    if cleared is None or cleared.isEmpty():
+    if not before:
         return
     data_schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
-    emptied = cleared.select(*partition_cols).distinct().join(
-        df.select(*partition_cols).distinct(), partition_cols, "left_anti")
-    # One row per emptied partition: bounded by the number of partitions, not by data.
-    for row in emptied.collect():
-        sub = "/".join(f"{c}={row[c]}" for c in partition_cols)
-        if _path_exists(spark, f"{path}/{sub}"):
+    # A covered partition that still has its old files got no rows.  Their number is
+    # bounded by the number of partitions, not by data.
+    stale = {folder for folder, _ in before & partition_files(spark, path)}
+    for row in covered:
+        folder = "/".join(f"{c}={row[c]}" for c in partition_cols)
+        if folder in stale:
             (spark.createDataFrame([], data_schema).write.mode("overwrite")
-                  .option("compression", compression).parquet(f"{path}/{sub}"))
+                  .option("compression", compression).parquet(f"{path}/{folder}"))
 
 
 def register_partitioned_table(spark: SparkSession, name: str, path: str,
