@@ -34,7 +34,7 @@ def test_outcomes_and_clean_rows(spark):
     found = backfill_clean_layers(spark, root, clean)
     assert {r.key: (r.response_code, r.reason, r.rows) for r in found.collect()} == expected
     videos = spark.read.parquet(f"{clean}/{charts}").select("id", "snippet_title", "day").collect()
-    assert sorted(map(tuple, videos), key=str) == [("a", None, 1), ("a", "é 漢", 1)]
+    assert {tuple(r) for r in videos} == {("a", None, 1), ("a", "é 漢", 1)} and len(videos) == 2
     assert [r.snippet_title for r in spark.read.parquet(f"{clean}/{lists}").collect()] == ["Música"]
     # An object damaged later leaves no older rows of its snapshot.
     put(root, charts, "01", b"\xff")

@@ -8,93 +8,33 @@ Run a job over a folder of landed tables and print its rows::
 from __future__ import annotations
 
 import argparse
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans import (
-    categories, channels, charts, cleaning, incremental, ingest, models, network, notifications, refresh, serving,
-    sketches,
-    text, videos,
+    catalog, categories, channels, charts, cleaning, history, incremental, ingest, landings, models, network,
+    notifications, refresh, serving, sketches, text, videos,
 )
 from trendlake.streaming import notifications as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-JOBS: dict[str, Job] = {
-    "clean_trending_videos": cleaning.clean_trending_videos,
-    "apply_column_mapping": cleaning.apply_column_mapping,
-    "clean_video_categories": cleaning.clean_video_categories,
-    "fill_default_values": cleaning.fill_default_values,
-    "enrich_serving_table": serving.enrich_serving_table,
-    "incremental_enrich_bookmark": incremental.incremental_enrich_bookmark,
-    "dropped_video_report": serving.dropped_video_report,
-    "category_id_repair_candidates": serving.category_id_repair_candidates,
-    "count_cast_failures": serving.count_cast_failures,
-    "normalize_publish_dates": serving.normalize_publish_dates,
-    "landing_audit": serving.landing_audit,
-    "snapshot_coverage": serving.snapshot_coverage,
-    "dedupe_chart_items": charts.dedupe_chart_items,
-    "top_chart_positions": charts.top_chart_positions,
-    "top_videos_by_views": charts.top_videos_by_views,
-    "day_over_day_growth": charts.day_over_day_growth,
-    "chart_streaks": charts.chart_streaks,
-    "cross_region_reach": charts.cross_region_reach,
-    "new_entries_daily": charts.new_entries_daily,
-    "chart_churn": charts.chart_churn,
-    "rank_movement": charts.rank_movement,
-    "peak_position": charts.peak_position,
-    "snapshot_rank_distribution": charts.snapshot_rank_distribution,
-    "viral_threshold_crossings": charts.viral_threshold_crossings,
-    "snapshot_summary": charts.snapshot_summary,
-    "publish_to_trend_lag": charts.publish_to_trend_lag,
-    "publish_hour_profile": charts.publish_hour_profile,
-    "language_mix": charts.language_mix,
-    "category_totals_daily": categories.category_totals_daily,
-    "region_day_top_category": categories.region_day_top_category,
-    "engagement_by_category": categories.engagement_by_category,
-    "category_share_rolling": categories.category_share_rolling,
-    "hidden_stats_share": categories.hidden_stats_share,
-    "nonassignable_category_usage": categories.nonassignable_category_usage,
-    "duplicate_category_titles": categories.duplicate_category_titles,
-    "category_title_history": categories.category_title_history,
-    "channel_leaderboard": channels.channel_leaderboard,
-    "channel_daily_totals": channels.channel_daily_totals,
-    "channel_region_footprint": channels.channel_region_footprint,
-    "decode_api_replies": ingest.decode_api_replies,
-    "quarantine_bad_replies": ingest.quarantine_bad_replies,
-    "build_request_plan": ingest.build_request_plan,
-    "concat_page_items": ingest.concat_page_items,
-    "ingest_api_snapshots": ingest.ingest_api_snapshots,
-    "flatten_raw_items": ingest.flatten_raw_items,
-    "schema_drift_report": ingest.schema_drift_report,
-    "end_to_end_refresh": refresh.end_to_end_refresh,
-    "object_status_report": notifications.object_status_report,
-    "route_and_map_keys": notifications.route_and_map_keys,
-    "reconcile_notifications": notifications.reconcile_notifications,
-    "late_arrival_monitor": notifications.late_arrival_monitor,
-    "decode_arrival_records": streams.decode_arrival_records,
-    "dedupe_notifications_stream": streams.dedupe_notifications_stream,
-    "arrival_counts_windowed": streams.arrival_counts_windowed,
-    "snapshot_readiness_stream": streams.snapshot_readiness_stream,
-    "clean_on_arrival_stream": streams.clean_on_arrival_stream,
-    "clean_categories_on_arrival_stream": streams.clean_categories_on_arrival_stream,
-    "triggered_enrich_refresh": streams.triggered_enrich_refresh,
-    "video_latest_stats": videos.video_latest_stats,
-    "region_overlap": network.region_overlap,
-    "region_cotrend_components": network.region_cotrend_components,
-    "region_influence_rank": network.region_influence_rank,
-    "tag_frequency": text.tag_frequency,
-    "tag_pair_affinity": text.tag_pair_affinity,
-    "hashtag_counts": text.hashtag_counts,
-    "title_word_counts": text.title_word_counts,
-    "reupload_near_duplicates": text.reupload_near_duplicates,
-    "approx_distinct_videos": sketches.approx_distinct_videos,
-    "approx_view_percentiles": sketches.approx_view_percentiles,
-    "approx_heavy_channels": sketches.approx_heavy_channels,
-    "category_from_text_model": models.category_from_text_model,
-    "next_day_views_forecast": models.next_day_views_forecast,
-}
+MODULES = [
+    catalog, categories, channels, charts, cleaning, history, incremental, ingest, landings, models, network,
+    notifications, refresh, serving, sketches, text, videos, streams,
+]
+
+
+def jobs_of(module) -> dict[str, Job]:
+    """The module's own public functions that take a session and the tables' folder and return a DataFrame."""
+    return {name: job for name, job in vars(module).items()
+            if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+            and list(inspect.signature(job).parameters)[:2] == ["spark", "root"] and job.__annotations__["return"] == "DataFrame"}
+
+
+JOBS: dict[str, Job] = {name: job for module in MODULES for name, job in jobs_of(module).items()}
 
 
 def main(argv: list[str] | None = None) -> None:

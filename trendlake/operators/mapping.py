@@ -28,6 +28,15 @@ def converted(column: Column, source_type: str, target_type: str) -> Column:
     return column.try_cast(target_type)
 
 
+def lower_case_columns(df: DataFrame) -> DataFrame:
+    """``df`` with all column names in lower case; a ``ValueError`` when two names would become one."""
+    names = [name.lower() for name in df.columns]
+    clashing = sorted({name for name in names if names.count(name) > 1})
+    if clashing:
+        raise ValueError(f"columns {clashing} differ only in case: {df.columns}")
+    return df.toDF(*names)
+
+
 def map_columns(df: DataFrame, mappings: Iterable[ColumnMapping]) -> DataFrame:
     """Exactly the target columns of ``mappings``, in their order; rows stay as they are.
 

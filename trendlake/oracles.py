@@ -9,8 +9,8 @@ from __future__ import annotations
 
 def oracle_queries() -> dict[str, str]:
     from trendlake.plans import (
-        categories, channels, charts, cleaning, incremental, ingest, network, notifications, refresh, serving, text,
-        videos,
+        catalog, categories, channels, charts, cleaning, history, incremental, ingest, landings, network, notifications,
+        refresh, serving, text, videos,
     )
     from trendlake.streaming import notifications as streams
 
@@ -22,6 +22,11 @@ def oracle_queries() -> dict[str, str]:
         "enrich_serving_table": serving.ENRICH_SERVING_TABLE_SQL,
         "incremental_enrich_bookmark": incremental.INCREMENTAL_ENRICH_BOOKMARK_SQL,
         "end_to_end_refresh": refresh.END_TO_END_REFRESH_SQL,
+        "register_clean_catalog": catalog.REGISTER_CLEAN_CATALOG_SQL,
+        "serving_landing_history": history.SERVING_LANDING_HISTORY_SQL,
+        "recover_uncategorized_snapshots": history.RECOVER_UNCATEGORIZED_SNAPSHOTS_SQL,
+        "strict_clean_videos": landings.STRICT_CLEAN_VIDEOS_SQL,
+        "hold_suspect_snapshots": landings.HOLD_SUSPECT_SNAPSHOTS_SQL,
         "dropped_video_report": serving.DROPPED_VIDEO_REPORT_SQL,
         "category_id_repair_candidates": serving.CATEGORY_ID_REPAIR_CANDIDATES_SQL,
         "count_cast_failures": serving.COUNT_CAST_FAILURES_SQL,

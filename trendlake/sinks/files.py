@@ -77,12 +77,19 @@ def replace_snapshots(df: DataFrame, path: str, partition_cols=SNAPSHOT,
 
 def register_partitioned_table(spark: SparkSession, name: str, path: str,
                                schema: T.StructType, partition_cols=SNAPSHOT) -> None:
-    """Register ``path`` as an external Parquet table and pick up its partitions."""
+    """Register ``path`` as an external Parquet table and pick up its partitions.
+
+    A ``ValueError`` when the name already belongs to a table stored elsewhere.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(f"`{c}`" for c in partition_cols)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet "
               f"PARTITIONED BY ({parts}) LOCATION '{path}'")
+    location = next(r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect() if r.col_name == "Location")
+    if location.removeprefix("file:").replace("//", "/").rstrip("/") != path.removeprefix("file:").replace("//", "/").rstrip("/"):
+        raise ValueError(f"table {name} is stored in {location}, not in {path}")
     spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def conform_to_schema(df: DataFrame, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
