@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trendlake.plans import (
     catalog, categories, channels, charts, cleaning, history, incremental, ingest, landings, models, network,
-    notifications, refresh, serving, sketches, text, videos,
+    notifications, refresh, serving, sketches, text, versions, videos,
 )
 from trendlake.streaming import notifications as streams
 
@@ -23,7 +23,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [
     catalog, categories, channels, charts, cleaning, history, incremental, ingest, landings, models, network,
-    notifications, refresh, serving, sketches, text, videos, streams,
+    notifications, refresh, serving, sketches, text, versions, videos, streams,
 ]
 
 

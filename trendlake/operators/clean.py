@@ -60,7 +60,12 @@ def clean_category_rows(lists: DataFrame) -> DataFrame:
     An envelope with null or empty ``items`` gives no rows; items are not
     deduplicated and non-assignable categories stay.
     """
-    items = current_envelopes(lists).select(*SNAPSHOT, F.explode("items").alias("item"))
+    return clean_category_items(current_envelopes(lists))
+
+
+def clean_category_items(envelopes: DataFrame, *carried: str) -> DataFrame:
+    """One flat row per item of the given envelopes, followed by their snapshot and ``carried`` columns."""
+    items = envelopes.select(*SNAPSHOT, *carried, F.explode("items").alias("item"))
     return items.select(
         F.col("item.kind").alias("kind"),
         F.col("item.etag").alias("etag"),
@@ -68,7 +73,7 @@ def clean_category_rows(lists: DataFrame) -> DataFrame:
         F.col("item.snippet.title").alias("snippet_title"),
         F.col("item.snippet.assignable").alias("snippet_assignable"),
         F.col("item.snippet.channelId").alias("snippet_channel_id"),
-        *SNAPSHOT)
+        *SNAPSHOT, *carried)
 
 
 def envelope_status(lists: DataFrame) -> DataFrame:

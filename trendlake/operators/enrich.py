@@ -11,17 +11,19 @@ from trendlake.schemas import SERVING_COLUMNS, SNAPSHOT
 
 
 def serving_rows(clean_videos: DataFrame, clean_categories: DataFrame,
-                 keep_assignable: bool = False, carried: tuple[str, ...] = ()) -> DataFrame:
+                 keep_assignable: bool = False, carried: tuple[str, ...] = (),
+                 shared: tuple[str, ...] = ()) -> DataFrame:
     """The typed 15-column serving rows.
 
     Inner equi-join on the snapshot and ``snippet_category_id = id`` as exact
     strings (null never matches).  Repeats on either side multiply.  The category
     side has one row per category item and snapshot, so it is size-checked and
     broadcast; beyond the limit Spark shuffles both sides on the join keys.
-    ``carried`` names further video columns, which follow the serving columns.
+    ``carried`` names further video columns, which follow the serving columns; ``shared`` names columns
+    that both sides have and that must be equal too.
     """
     cats = clean_categories.select(
-        *SNAPSHOT, F.col("id").alias("category_id"), F.col("snippet_title").alias("category_title"),
+        *SNAPSHOT, *shared, F.col("id").alias("category_id"), F.col("snippet_title").alias("category_title"),
         F.col("snippet_assignable").alias("assignable"))
     if not keep_assignable:
         cats = cats.drop("assignable")
@@ -37,9 +39,9 @@ def serving_rows(clean_videos: DataFrame, clean_categories: DataFrame,
         strict_long("statistics_like_count").alias("likecount"),
         strict_long("statistics_comment_count").alias("commentcount"),
         *SNAPSHOT,
-        F.col("snippet_category_id").alias("category_id"), *carried)
-    joined = videos.join(cats, [*SNAPSHOT, "category_id"], "inner")
-    extra = [*(["assignable"] if keep_assignable else []), *carried]
+        F.col("snippet_category_id").alias("category_id"), *carried, *shared)
+    joined = videos.join(cats, [*SNAPSHOT, *shared, "category_id"], "inner")
+    extra = [*(["assignable"] if keep_assignable else []), *carried, *shared]
     return joined.select(*SERVING_COLUMNS, *extra)
 
 
