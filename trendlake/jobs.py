@@ -18,12 +18,13 @@ from trendlake.plans import (
     notifications, refresh, serving, sketches, text, versions, videos,
 )
 from trendlake.streaming import notifications as streams
+from trendlake.streaming import outcomes
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 MODULES = [
     catalog, categories, channels, charts, cleaning, history, incremental, ingest, landings, models, network,
-    notifications, refresh, serving, sketches, text, versions, videos, streams,
+    notifications, refresh, serving, sketches, text, versions, videos, streams, outcomes,
 ]
 
 

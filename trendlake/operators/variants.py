@@ -7,15 +7,16 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trendlake.session import checkpointed
+
 
 def with_variant(df: DataFrame, column: str, *others) -> DataFrame:
-    """``others`` and the JSON text in ``column`` as ``v``; of an object's members with one name, the last counts."""
+    """``others`` and the JSON text in ``column`` as ``v``, parsed once; of an object's members with one name, the last counts."""
     conf, name = df.sparkSession.conf, "spark.sql.variant.allowDuplicateKeys"
     before = conf.get(name)
-    # The setting belongs to the expression from the moment that it is resolved.
     conf.set(name, "true")
     try:
-        return df.select(*others, F.parse_json(F.col(column)).alias("v"))
+        return checkpointed(df.select(*others, F.parse_json(F.col(column)).alias("v")))
     finally:
         conf.set(name, before)
 

@@ -13,6 +13,7 @@ def oracle_queries() -> dict[str, str]:
         refresh, serving, text, videos,
     )
     from trendlake.streaming import notifications as streams
+    from trendlake.streaming import outcomes
 
     return {
         "clean_trending_videos": cleaning.CLEAN_TRENDING_VIDEOS_SQL,
@@ -75,6 +76,7 @@ def oracle_queries() -> dict[str, str]:
         "snapshot_readiness_stream": streams.SNAPSHOT_READINESS_STREAM_SQL,
         "clean_on_arrival_stream": streams.CLEAN_ON_ARRIVAL_STREAM_SQL,
         "clean_categories_on_arrival_stream": streams.CLEAN_CATEGORIES_ON_ARRIVAL_STREAM_SQL,
+        "arrival_outcomes_stream": outcomes.ARRIVAL_OUTCOMES_STREAM_SQL,
         "triggered_enrich_refresh": streams.TRIGGERED_ENRICH_REFRESH_SQL,
         "region_overlap": network.REGION_OVERLAP_SQL,
         "tag_frequency": text.TAG_FREQUENCY_SQL,
