@@ -54,8 +54,8 @@ def test_streams_over_two_waves_and_a_restart_equal_batch(spark):
         expected = con.execute(f"SELECT {', '.join(chr(34) + c + chr(34) for c in cols)} FROM ({sql})").fetchall()
         problem = diff(restarted, expected, columns=cols)
         assert not problem, f"{job.__name__}: {problem}"
-    # Every notified video object has a status row of its own.
+    # Every notified video object has one status row, however often it was notified.
     keys = "SELECT DISTINCT key FROM routed WHERE route = 'videos' AND region || year || month || day IS NOT NULL"
     notified = {key for (key,) in con.execute(RECORDS_SQL + keys).fetchall()}
     log = spark.read.parquet(lake_path(spark, root, "stream", "clean_videos", "status"))
-    assert {r.key for r in log.select("key").distinct().collect()} == notified
+    assert sorted(r.key for r in log.select("key").collect()) == sorted(notified)

@@ -156,7 +156,7 @@ def triggered_enrich_refresh(spark: SparkSession, root: str) -> DataFrame:
             run = [(run_id, 200, f"Enrich run {run_id} refreshed {n} snapshots", n, batch_id)]
         except Exception as err:
             # The batch stays uncommitted, so the next start refreshes its snapshots again.
-            run = [(run_id, 500, f"Error refreshing serving table: {type(err).__name__}: {err}"[:2000], 0, batch_id)]
+            run = [(run_id, 500, f"Error refreshing serving table: {type(err).__name__}: {err}", 0, batch_id)]
             append_rows(spark.createDataFrame(run, RUN_SCHEMA), f"{folder}/runs")
             raise
         append_rows(spark.createDataFrame(run, RUN_SCHEMA), f"{folder}/runs")
