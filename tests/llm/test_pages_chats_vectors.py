@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -46,6 +48,38 @@ def test_names_of_side_parts_are_hints(spark):
     assert {r.page_id: r.text for r in found} == {i: f"Search {i}\nText {i}\nWork {i}\nOthers {i}\nTrees {i}" for i in range(4)}
 
 
+def test_deep_and_long_pages(spark):
+    # Made-up pages: nested far beyond Python's stack, with very long lists, with tags that never close.
+    long = "".join(f"<h2>Head {i}</h2><p>Text {i}</p>" for i in range(20_000))
+    rows = [(0, "http://deep.example.com/0", "<div>" * 100_000 + "bottom"), (1, "http://deep.example.com/1", "<div>x" * 50_000),
+            (2, "http://long.example.com/2", f"<article>{long}</article>"), (3, "http://long.example.com/3", f"<article>{long[20:]}</article>"),
+            (4, "http://open.example.com/4", "<i>" * 50_000 + "<li>a</u>" * 50_000)]
+    found = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found[0] == "bottom" and found[1] == "\n".join("x" * 50_000) and found[4] == "\n".join("a" * 50_000)
+    assert found[2].split("\n") == [f"{kind} {i}" for i in range(20_000) for kind in ("Head", "Text")]
+
+
+def test_header_of_an_article_stays(spark, monkeypatch):
+    # Made-up pages of one host that is aligned in several groups.
+    monkeypatch.setattr(pages, "ALIGNED", 10)
+    rows = [(i, f"http://one.example.com/{i}", f"<body><header>Site {i}</header><article><header class='header'><h1>Title {i}</h1><p>Lead {i}</p></header>"
+             f"<p>Body {i}</p><footer>By {i}</footer></article></body>") for i in range(50)]
+    found = pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\nLead {i}\nBody {i}" for i in range(50)}
+
+
+def test_matching_equals_all_order_keeping_matches():
+    # Two small trees, and every way to pair their children in order.
+    one, other = (pages.Outline(pages.outline(pages.parse(h))) for h in (
+        "<div><p>a</div><ul><li>b</ul><div><p>c</p>d</div><p>same", "<div><p>x</div><div><p>c</p>d</div><p>same<ul><li>b</ul>"))
+    found = list(pages.align_children(one, other, one.children[0], other.children[0]))
+    gains = {(x, y): min(one.sizes[x], other.sizes[y]) * (1 + (one.sums[x] == other.sums[y])) for x in one.children[0] for y in other.children[0]
+             if one.nodes[x][1] == other.nodes[y][1]}
+    matches = [m for n in range(5) for m in itertools.combinations(sorted(gains), n)
+               if all(a[0] < b[0] and a[1] < b[1] for a, b in itertools.pairwise(m))]
+    assert sum(gains[pair] for pair in found) == max(sum(gains[pair] for pair in m) for m in matches)
+
+
 def test_events_fold_into_final_messages(spark):
     # Made up: a log with streamed deltas, an edit and a regeneration.
     log = [(1, 1, "message", None, "user", "helo"), (1, 2, "message", None, "assistant", None), (1, 3, "delta", None, None, "Hi"),
