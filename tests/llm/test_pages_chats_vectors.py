@@ -110,3 +110,17 @@ def test_inner_products_equal_brute_force(spark):
         assert {tuple(r) for r in top_products.top_products(df, F.col("vec_id") % 20 == 0, block=block).collect()} == expected
     assert len(top_products.top_products(df.where("vec_id < 5"), F.col("vec_id") == 0).collect()) == 4
     assert top_products.top_products(df.limit(0), F.col("vec_id") == 0).isEmpty()
+
+
+def test_repeated_ids_in_the_inner_product_search(spark):
+    # Made up: every row twice, one id with two vectors, and another column of the table.
+    rows = [(i, [float(i % 7), 1.0]) for i in range(30)] * 2 + [(20, [-5.0, 2.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit("own"))
+    found = top_products.top_products(df, F.col("vec_id") % 20 == 0, k=5, scale=1.0).collect()
+    different = {(i, tuple(v)) for i, v in rows}
+    expected = []
+    for query, vector in different:
+        if query % 20 == 0:
+            partners = sorted((-sum(a * b for a, b in zip(vector, v, strict=True)), i) for i, v in different if i != query)
+            expected += [(query, rank + 1, i, -score) for rank, (score, i) in enumerate(partners[:5])]
+    assert sorted(tuple(r) for r in found) == sorted(expected)

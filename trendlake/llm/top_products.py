@@ -97,11 +97,11 @@ def best_scores(queries: tuple, candidates: tuple, bounds: np.ndarray, rotation:
 
 
 def scaled(embeddings: DataFrame, scale: float) -> DataFrame:
-    """``vec_id``, ``vector`` (each component times ``scale``, rounded down) and ``norm`` of every usable vector."""
+    """``vec_id``, ``vector`` (each component times ``scale``, rounded down) and ``norm`` of every usable vector, each row once."""
     usable = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return (embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
-            .select("vec_id", whole.alias("vector"))
+            .select("vec_id", whole.alias("vector")).distinct()
             .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))))
 
 
@@ -112,7 +112,8 @@ def top_products(embeddings: DataFrame, is_query, k: int = 20, scale: float = 64
     which the column ``is_query`` holds are the queries.  Components are scaled and rounded down, so scores
     are exact; ties go to the smaller ``vec_id``.  Vectors that are null, or hold a null or a number that
     isn't finite, take no part, nor do those without an id.  A vector shorter than others counts as
-    filled with zeros.  A query with fewer than ``k`` other vectors gets all of them.
+    filled with zeros.  A query with fewer than ``k`` other vectors gets all of them.  Rows that repeat id and
+    vector count once.  Different vectors of one id are queries and partners of their own, but never of one another.
     """
     vectors = stored(scaled(embeddings, scale), "vectors")
     n, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
@@ -134,13 +135,14 @@ def top_products(embeddings: DataFrame, is_query, k: int = 20, scale: float = 64
 
     queries = vectors.where(is_query).mapInArrow(bounded, "vec_id long, vector array<long>, norm double, bound double")
     parts = max(1, math.ceil(vectors.where(is_query).count() / block))
-    queries = stored(queries.withColumn("qb", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), "queries")
+    queries = stored(queries.withColumn("qb", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+                     .withColumn("query", F.xxhash64("vector")), "queries")
     # Pairs of blocks in which some query could still reach its bound.
     sizes = ranged.groupBy("cb").agg(F.max("norm").alias("longest"))
-    wanted = stored(queries.select("vec_id", "qb", "norm", "bound").join(
-        F.broadcast(sizes), F.col("norm") * F.col("longest") * (1 + 1e-9) + 1e-6 >= F.col("bound")).select("vec_id", "qb", "cb"), "wanted")
+    wanted = stored(queries.select("vec_id", "query", "qb", "norm", "bound").join(
+        F.broadcast(sizes), F.col("norm") * F.col("longest") * (1 + 1e-9) + 1e-6 >= F.col("bound")).select("vec_id", "query", "qb", "cb"), "wanted")
     pairs = stored(wanted.select("qb", "cb").distinct(), "pairs")
-    asked = wanted.join(queries.select("vec_id", "vector", "bound"), "vec_id").select("qb", "cb", "vec_id", "vector", "bound")
+    asked = wanted.join(queries.select("vec_id", "query", "vector", "bound"), ["vec_id", "query"]).select("qb", "cb", "vec_id", "query", "vector", "bound")
     offered = ranged.join(pairs, "cb").select("qb", "cb", "vec_id", "vector", "norm")
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -148,14 +150,14 @@ def top_products(embeddings: DataFrame, is_query, k: int = 20, scale: float = 64
         matrix = lambda t: to_matrix(t["vector"].combine_chunks(), width)
         out = []
         if len(left) and len(right):
-            query_ids = left["vec_id"].to_numpy()
-            out = [(query_ids[row], found, score) for row, found, score in best_scores(
+            query_ids, queries = left["vec_id"].to_numpy(), left["query"].to_numpy()
+            out = [(query_ids[row], queries[row], found, score) for row, found, score in best_scores(
                 (query_ids, matrix(left)), (right["vec_id"].to_numpy(), matrix(right)), left["bound"].to_numpy(), rotation, k)]
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(["query_id", "vec_id", "score"], columns, strict=True)))
+        columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 4
+        return pa.table(dict(zip(["query_id", "query", "vec_id", "score"], columns, strict=True)))
 
-    found = asked.groupBy("qb", "cb").cogroup(offered.groupBy("qb", "cb")).applyInArrow(search, "query_id long, vec_id long, score long")
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    found = asked.groupBy("qb", "cb").cogroup(offered.groupBy("qb", "cb")).applyInArrow(search, "query_id long, query long, vec_id long, score long")
+    best = Window.partitionBy("query_id", "query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
