@@ -219,6 +219,10 @@ def test_licence_rules(spark, nothing):
     found = {(r.doc_id, r.licence, r.evidence) for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(1, "MIT", "notice"), (5, "Apache-2.0", "notice"), (6, "MIT", "text")}
     assert licences.find_licences(nothing).isEmpty()
+    # Made up: an open licence with its usual line, in a repeated row and beside other columns.
+    bsd = "Copyright 2020. All rights reserved.\n\n" + PUBLISHED["BSD-3-Clause", "text"]
+    again = licences.find_licences(spark.createDataFrame([(1, bsd, "own")] * 2, "doc_id long, text string, rule string")).collect()
+    assert sorted(r.licence for r in again) == ["BSD-2-Clause", "BSD-3-Clause"]
 
 
 #: Headers and texts as the licences publish them, shortened after the sentences that tell them apart.
@@ -258,6 +262,45 @@ This program is distributed in the hope that it will be useful,
 but WITHOUT ANY WARRANTY; without even the implied warranty of
 MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
     ("GPL-3.0", "text"): "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright",
+    ("GPL-2.0", "header"): """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    ("GPL-2.0", "text"): "                    GNU GENERAL PUBLIC LICENSE\n                       Version 2, June 1991\n\n Copyright",
+    ("LGPL-2.1", "header"): """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+This library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    ("LGPL-3.0", "text"): "                   GNU LESSER GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n\n Copyright",
+    ("AGPL-3.0", "header"): """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    ("EPL-2.0", "notice"): """This program and the accompanying materials are made available under the
+terms of the Eclipse Public License 2.0 which is available at
+https://www.eclipse.org/legal/epl-2.0/""",
+    ("EPL-2.0", "text"): "Eclipse Public License - v 2.0\n\n    THE ACCOMPANYING PROGRAM IS PROVIDED",
+    ("Unlicense", "text"): "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy, modify, publish",
+    ("BSL-1.0", "notice"): "Distributed under the Boost Software License, Version 1.0.\n(See accompanying file LICENSE_1_0.txt)",
+    ("Zlib", "text"): """This software is provided 'as-is', without any express or implied
+warranty. In no event will the authors be held liable for any damages
+arising from the use of this software.
+
+Permission is granted to anyone to use this software for any purpose,
+including commercial applications, and to alter it and redistribute it
+freely, subject to the following restrictions:""",
     ("MPL-2.0", "notice"): """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
 file, You can obtain one at https://mozilla.org/MPL/2.0/.""",

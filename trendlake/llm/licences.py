@@ -37,6 +37,25 @@ SENTENCES = {
     "gpl-free": "* is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License * version 3 *",
     "gpl-hope": "* distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY *",
     "gpl-title": "GNU GENERAL PUBLIC LICENSE Version 3 *",
+    "gpl2-free": "* redistribute it and/or modify it under the terms of the GNU General Public License * version 2 of the License *",
+    "gpl2-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 *",
+    "lgpl2-free": "* redistribute it and/or modify it under the terms of the GNU Lesser General Public License * version 2.1 of the License *",
+    "lgpl2-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1 *",
+    "lgpl3-free": "* redistribute it and/or modify it under the terms of the GNU Lesser General Public License * version 3 of the License *",
+    "lgpl3-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3 *",
+    "agpl3-free": "* redistribute it and/or modify it under the terms of the GNU Affero General Public License * version 3 of the License *",
+    "agpl3-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3 *",
+    "epl2-notice": "* made available under the terms of the Eclipse Public License 2.0 *",
+    "epl2-versioned": "* made available under the terms of the Eclipse Public License v. 2.0 *",
+    "epl2-title": "Eclipse Public License - v 2.0 *",
+    "epl1-notice": "* made available under the terms of the Eclipse Public License v1.0 *",
+    "epl1-title": "Eclipse Public License - v 1.0 *",
+    "unlicense-release": "* This is free and unencumbered software released into the public domain *",
+    "boost-notice": "* Distributed under the Boost Software License, Version 1.0 *",
+    "boost-title": "Boost Software License - Version 1.0 *",
+    "zlib-disclaimer": "* This software is provided 'as-is', without any express or implied warranty *",
+    "zlib-grant": "* Permission is granted to anyone to use this software for any purpose, including commercial applications *",
+    "mpl-title": "Mozilla Public License Version 2.0 *",
     "mpl-notice": "* This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0 *",
     "cc-by-nc": "* Licensed under CC BY-NC 4.0 *",
     "cc-by-nc-work": "* This work is licensed under * Creative Commons Attribution-NonCommercial 4.0 International License *",
@@ -48,6 +67,8 @@ SENTENCES = {
     "cc0": "* dedicated to the public domain *",
     "reserved": "* All rights reserved",
 }
+#: Open licences keep rights too, so this one counts only where no other is found.
+RESERVED = "Proprietary"
 #: Rules: licence, kind of evidence, and the identifiers that must follow one another in this order.
 RULES = [
     ("Apache-2.0", "notice", ["apache-notice"]),
@@ -64,7 +85,25 @@ RULES = [
     ("GPL-3.0", "notice", ["gpl3-notice"]),
     ("GPL-3.0", "header", ["gpl-free", "gpl-hope"]),
     ("GPL-3.0", "text", ["gpl-title"]),
+    ("GPL-2.0", "header", ["gpl2-free", "gpl-hope"]),
+    ("GPL-2.0", "text", ["gpl2-title"]),
+    ("LGPL-2.1", "header", ["lgpl2-free", "gpl-hope"]),
+    ("LGPL-2.1", "text", ["lgpl2-title"]),
+    ("LGPL-3.0", "header", ["lgpl3-free", "gpl-hope"]),
+    ("LGPL-3.0", "text", ["lgpl3-title"]),
+    ("AGPL-3.0", "header", ["agpl3-free", "gpl-hope"]),
+    ("AGPL-3.0", "text", ["agpl3-title"]),
+    ("EPL-2.0", "notice", ["epl2-notice"]),
+    ("EPL-2.0", "notice", ["epl2-versioned"]),
+    ("EPL-2.0", "text", ["epl2-title"]),
+    ("EPL-1.0", "notice", ["epl1-notice"]),
+    ("EPL-1.0", "text", ["epl1-title"]),
+    ("Unlicense", "text", ["unlicense-release"]),
+    ("BSL-1.0", "notice", ["boost-notice"]),
+    ("BSL-1.0", "text", ["boost-title"]),
+    ("Zlib", "text", ["zlib-disclaimer", "zlib-grant"]),
     ("MPL-2.0", "notice", ["mpl-notice"]),
+    ("MPL-2.0", "text", ["mpl-title"]),
     ("CC-BY-NC-4.0", "notice", ["cc-by-nc"]),
     ("CC-BY-NC-4.0", "notice", ["cc-by-nc-work"]),
     ("CC-BY-4.0", "notice", ["cc-by"]),
@@ -73,12 +112,12 @@ RULES = [
     ("CC-BY-SA-4.0", "notice", ["cc-by-sa-work"]),
     ("CC0-1.0", "notice", ["cc0"]),
     ("CC0-1.0", "notice", ["cc0-waiver"]),
-    ("Proprietary", "notice", ["reserved"]),
+    (RESERVED, "notice", ["reserved"]),
 ]
 #: Every known sentence holds one of these, so texts and sentences without them need no further look.
 CUE = r"(?i)licen[sc]e|permi(?:ssion|tted)|copyright|warrant|redistribut|endorse|public domain|rights reserved|CC BY"
-#: A sentence ends at a stop before white space, but not after "v.", at an empty line, or at the end of the text.
-SENTENCE_END = r"(?<=[.!?;])(?<!\b[vV]\.)\s+|\n\s*\n"
+#: A sentence ends at a stop, but not a semicolon, before white space, but not after "v.", at an empty line, or at the end of the text.
+SENTENCE_END = r"(?<=[.!?])(?<!\b[vV]\.)\s+|\n\s*\n"
 
 
 def normalised(sentence: Column) -> Column:
@@ -101,7 +140,7 @@ def find_licences(docs: DataFrame) -> DataFrame:
 
     A document has one row for each licence and kind of evidence, and none when no rule matches;
     ``sentence_ids`` are all its known sentences in order.  Sentences may run over several lines,
-    and a line that is a sentence by itself counts too.  Null and empty texts match nothing.  Rows
+    and a line that is a sentence by itself counts too.  Reserved rights count only where no licence is found.  Null and empty texts match nothing.  Rows
     that repeat id and text give one result.
     """
     cued = docs.select("doc_id", "text").where(F.col("text").rlike(CUE))
@@ -122,7 +161,9 @@ def find_licences(docs: DataFrame) -> DataFrame:
     matched = F.array(*[F.when(sequence.rlike(".*".join(f" {i} " for i in ids)),
                                F.struct(F.lit(licence).alias("licence"), F.lit(kind).alias("evidence")))
                         for licence, kind, ids in RULES])
-    return (ordered.select("doc_id", "sentence_ids", F.explode(F.array_distinct(F.array_compact(matched))).alias("rule"))
+    rules = ordered.select("doc_id", "sentence_ids", F.array_distinct(F.array_compact(matched)).alias("rules"))
+    granted = F.filter("rules", lambda rule: rule["licence"] != RESERVED)
+    return (rules.select("doc_id", "sentence_ids", F.explode(F.when(F.size(granted) > 0, granted).otherwise(F.col("rules"))).alias("rule"))
             .select("doc_id", "rule.licence", "rule.evidence", "sentence_ids"))
 
 

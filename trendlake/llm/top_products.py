@@ -116,10 +116,13 @@ def top_products(embeddings: DataFrame, is_query, k: int = 20, scale: float = 64
     vector count once.  Different vectors of one id are queries and partners of their own, but never of one another.
     """
     vectors = stored(scaled(embeddings, scale), "vectors")
-    n, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
+    # Of equal vectors, only the k smallest ids besides a query's own can be among its best.
+    equal = Window.partitionBy("vector").orderBy("vec_id")
+    offers = stored(vectors.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= k + 1).drop("nth"), "offers")
+    n, width = offers.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(0))).first()
     blocks, width = max(1, math.ceil(n / block)), max(1, width)
     rotation = np.linalg.svd(gram_matrix(vectors, width))[0]
-    ranged = stored(vectors.repartitionByRange(blocks, F.desc("norm"), "vec_id").withColumn("cb", F.spark_partition_id()), "blocks")
+    ranged = stored(offers.repartitionByRange(blocks, F.desc("norm"), "vec_id").withColumn("cb", F.spark_partition_id()), "blocks")
     head = ranged.orderBy(F.desc("norm"), "vec_id").limit(HEAD).select("vec_id", "vector").toArrow().combine_chunks()
     ids = head["vec_id"].to_numpy()
     first = (ids, to_matrix(pa.array(head["vector"].to_pylist(), pa.list_(pa.int64())), width))
