@@ -245,3 +245,16 @@ def test_near_duplicate_pairs_on_made_up_descriptions(spark):
     got = {(r.id_a, r.id_b): round(r.similarity, 4) for r in near_duplicate_pairs(df, 0.8).collect()}
     sim = round(39 / 41, 4)
     assert got == {("a", "b"): sim, ("b", "c"): sim, ("a", "e"): 1.0, ("c", "e"): 1.0, ("b", "e"): sim}
+
+
+def test_texts_of_common_words_give_few_candidate_pairs(spark):
+    from trendlake.operators.near_duplicates import candidate_pairs
+
+    # Made-up texts that share many common words (similarity about 0.3), and an edited copy of each tenth one.
+    rng = np.random.default_rng(5)
+    texts = [sorted(f"w{i}" for i in rng.choice(220, 100, replace=False)) for _ in range(400)]
+    texts += [sorted({*text[:-3], "x", "y"}) for text in texts[::10]]
+    sets = spark.createDataFrame([(f"{i:03}", text) for i, text in enumerate(texts)], "set_key string, words array<string>")
+    got = {(r.ka, r.kb) for r in candidate_pairs(sets, 0.8).collect()}
+    assert {(f"{10 * i:03}", f"{400 + i}") for i in range(40)} <= got
+    assert len(got) < 0.01 * len(texts) ** 2 / 2

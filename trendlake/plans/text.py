@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows
+from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows, current_landing
 from trendlake.operators.near_duplicates import near_duplicate_pairs
 from trendlake.operators.ranking import top_n_per_group
 from trendlake.plans import inputs
@@ -87,10 +87,12 @@ def title_word_counts(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 def reupload_near_duplicates(spark: SparkSession, root: str, threshold: float = 0.8,
                              min_words: int = 20) -> DataFrame:
     """Pairs of videos on different channels whose descriptions are near copies."""
-    clean = inputs.clean_videos(spark, root)
-    per_id = clean.where(F.col("snippet_description").isNotNull()).groupBy("id").agg(F.min(F.struct("snippet_description", "snippet_channel_id")).alias("_d"))
-    words = F.regexp_extract_all(F.lower(F.col("_d.snippet_description")), F.lit(DESCRIPTION_WORD_PATTERN), 1)
-    docs = (per_id.select("id", F.col("_d.snippet_channel_id").alias("channel_id"), words.alias("words"))
+    rows = current_landing(inputs.chart_entries(spark, root).select(
+        *LANDING_COLUMNS, "id", F.col("snippet.description").alias("description"), F.col("snippet.channelId").alias("channel_id")))
+    # Copies of a row don't change a minimum, so they need no removal.
+    per_id = rows.where(F.col("description").isNotNull()).groupBy("id").agg(F.min(F.struct("description", "channel_id")).alias("_d"))
+    words = F.regexp_extract_all(F.lower(F.col("_d.description")), F.lit(DESCRIPTION_WORD_PATTERN), 1)
+    docs = (per_id.select("id", F.col("_d.channel_id").alias("channel_id"), words.alias("words"))
                   .where(F.size("words") >= min_words)
                   .select("id", "channel_id", F.array_sort(F.array_distinct("words")).alias("words")))
     return near_duplicate_pairs(docs, threshold)
