@@ -258,3 +258,9 @@ def test_texts_of_common_words_give_few_candidate_pairs(spark):
     got = {(r.ka, r.kb) for r in candidate_pairs(sets, 0.8).collect()}
     assert {(f"{10 * i:03}", f"{400 + i}") for i in range(40)} <= got
     assert len(got) < 0.01 * len(texts) ** 2 / 2
+
+
+def test_training_examples_are_gathered_once(spark, roots):
+    root = roots["odd"]
+    examples = models.category_examples(models.inputs.chart_entries(spark, root), models.inputs.category_lists(spark, root))
+    assert examples.inputFiles() == []  # no pass of the training reads the charts again

@@ -10,9 +10,10 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows
+from trendlake.operators.landing import LANDING_COLUMNS, current_landing
 from trendlake.plans import inputs
 from trendlake.schemas import SNAPSHOT
+from trendlake.session import checkpointed
 
 HELD_OUT_PREFIXES = ["A", "B", "C", "D"]
 
@@ -34,18 +35,21 @@ def category_examples(entries: DataFrame, lists: DataFrame) -> DataFrame:
     The first row is the least (region, year, month, day, position); the label is
     the row's category id when some category list has an item with that id.
     """
-    rows = current_chart_rows(entries.select(
+    # Copies of a row don't change a minimum, so they need no removal.
+    rows = current_landing(entries.select(
         *LANDING_COLUMNS, "id", F.col("snippet.categoryId").alias("label"), F.col("snippet.title").alias("title"),
         F.col("snippet.tags").alias("tags"), F.col("snippet.description").alias("description")))
     first = rows.groupBy("id").agg(
         F.min(F.struct(*SNAPSHOT, "position", "label", "title", "tags", "description")).alias("_f"))
-    examples = first.select(
-        "id", F.col("_f.label").alias("label"),
-        _words(F.col("_f.title")).alias("title_words"),
-        F.transform(F.coalesce(F.col("_f.tags"), F.array()), lambda t: F.lower(F.trim(t))).alias("tag_words"),
-        _words(F.col("_f.description")).alias("description_words"))
     known = lists.select(F.explode("items").alias("i")).select(F.col("i.id").alias("label")).distinct()
-    return examples.join(F.broadcast(known), "label", "left_semi")
+    # Training reads the examples several times; their texts are gathered once.
+    examples = checkpointed(first.select("id", "_f.label", "_f.title", "_f.tags", "_f.description")
+                            .join(F.broadcast(known), "label", "left_semi"))
+    return examples.select(
+        "label", "id",
+        _words(F.col("title")).alias("title_words"),
+        F.transform(F.coalesce(F.col("tags"), F.array()), lambda t: F.lower(F.trim(t))).alias("tag_words"),
+        _words(F.col("description")).alias("description_words"))
 
 
 def category_from_text_model(spark: SparkSession, root: str) -> DataFrame:
