@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlake.functions import item_count
-from trendlake.operators.landing import LANDING_COLUMNS, current_chart_rows, current_landing
+from trendlake.operators.landing import LANDING_COLUMNS, current_landing, without_copies
 from trendlake.schemas import CLEAN_VIDEO_COLUMNS, CLEAN_VIDEO_FIELDS, SNAPSHOT
 
 
@@ -46,7 +46,7 @@ def clean_video_rows(entries: DataFrame) -> DataFrame:
     """
     fields = [F.col(path).alias(snake_path(path)) for path in CLEAN_VIDEO_FIELDS]
     projected = entries.select(*LANDING_COLUMNS, *fields)
-    return current_chart_rows(projected).select(*CLEAN_VIDEO_COLUMNS)
+    return without_copies(current_landing(projected)).select(*CLEAN_VIDEO_COLUMNS)
 
 
 def current_envelopes(lists: DataFrame) -> DataFrame:

@@ -47,6 +47,18 @@ def current_chart_rows(entries: DataFrame) -> DataFrame:
     return current_landing(entries).dropDuplicates([*SNAPSHOT, "run_id", "position"])
 
 
+def without_copies(rows: DataFrame) -> DataFrame:
+    """Chart rows with copies (same snapshot, run, position) removed, for rows that carry long texts.
+
+    Copies are found by their keys alone, and only rows that have copies are sorted and shuffled.
+    """
+    row = F.struct(*SNAPSHOT, "run_id", "position").alias("_row")
+    repeated = bounded_side(rows.groupBy(row).count().where("count > 1").select("_row"))
+    keyed = rows.select("*", row)
+    single = keyed.join(repeated, "_row", "left_anti")
+    return single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")
+
+
 def chart_items(entries: DataFrame, attributes: tuple[str, ...] = ("views",)) -> DataFrame:
     """One row per video per snapshot from the current landing.
 

@@ -9,7 +9,7 @@ from trendlake.functions import snapshot_date
 from trendlake.operators.clean import snake_path
 from trendlake.operators.enrich import serving_rows
 from trendlake.operators.joins import bounded_side
-from trendlake.operators.landing import LANDING_COLUMNS
+from trendlake.operators.landing import LANDING_COLUMNS, without_copies
 from trendlake.plans import inputs
 from trendlake.plans.sql_views import SNAPSHOT_DATE_SQL, calendar_date_sql, strict_long_sql, with_views
 from trendlake.schemas import CLEAN_VIDEO_FIELDS, SNAPSHOT
@@ -20,7 +20,7 @@ from trendlake.sinks import read_or_empty
 def landing_rows(entries: DataFrame) -> DataFrame:
     """Clean video rows of every landing, replaced ones too, with ``run_id`` and ``landed_at``; copies count once."""
     rows = entries.select(*LANDING_COLUMNS, *[F.col(path).alias(snake_path(path)) for path in CLEAN_VIDEO_FIELDS])
-    return rows.dropDuplicates([*SNAPSHOT, "run_id", "position"]).withColumnRenamed("fetched_at", "landed_at")
+    return without_copies(rows).withColumnRenamed("fetched_at", "landed_at")
 
 
 def append_new_landings(entries: DataFrame, clean_categories: DataFrame, path: str) -> DataFrame:
