@@ -116,7 +116,7 @@ def serving_change_feed(spark: SparkSession, root: str) -> DataFrame:
     changes = version_changes(rows, states)
     done = read_or_empty(spark, f"{feed}/complete", spark.createDataFrame([], "version int").schema).agg(F.max("version")).first()[0] or 0
     if done < len(CUTOFFS):
-        (changes.where(F.col("version") > done).hint("rebalance", "version").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (changes.where(F.col("version") > done).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("version").parquet(f"{feed}/rows"))
         append_rows(spark.range(len(CUTOFFS), len(CUTOFFS) + 1).select(F.col("id").cast("int").alias("version")), f"{feed}/complete")
     return read_or_empty(spark, f"{feed}/rows", changes.schema).select("version", *SERVING_COLUMNS, "copies")
