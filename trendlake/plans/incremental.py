@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from trendlake.operators.clean import clean_category_rows, clean_video_rows
 from trendlake.operators.enrich import serving_rows
+from trendlake.operators.joins import bounded_side
 from trendlake.plans import inputs
 from trendlake.plans.serving import ENRICH_SERVING_TABLE_SQL, serving_table_name
 from trendlake.schemas import SERVING_COLUMNS, SERVING_SCHEMA, SNAPSHOT
@@ -46,7 +47,8 @@ def enrich_increment(spark: SparkSession, root: str, cutoff: dt.datetime | None,
     ledger_path = f"{folder}/ledger"
     ledger = read_or_empty(spark, ledger_path, spark.createDataFrame([], LEDGER_DDL).schema)
     new = checkpointed(_landings(entries, lists).join(ledger.select(*LEDGER_KEYS), LEDGER_KEYS, "left_anti"))
-    touched = new.select(*SNAPSHOT).distinct()
+    # Broadcast, so that each run shuffles the rows of touched snapshots and no others.
+    touched = bounded_side(new.select(*SNAPSHOT).distinct())
     n = touched.count()
     if n:
         videos = clean_video_rows(entries.join(touched, SNAPSHOT, "left_semi"))
