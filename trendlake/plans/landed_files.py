@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from trendlake.operators.clean import clean_category_rows, clean_video_rows
 from trendlake.operators.enrich import serving_rows
+from trendlake.operators.joins import bounded_side
 from trendlake.schemas import (
     CATEGORIES_DATASET, CATEGORY_ENVELOPE_SCHEMA, RAW_ITEM_SCHEMA, SERVING_COLUMNS, SERVING_SCHEMA, SNAPSHOT, VIDEOS_DATASET,
 )
@@ -87,7 +88,8 @@ def enrich_new_files(spark: SparkSession, folders: dict[str, str], target: str)
     changes = held.withColumn("present", F.lit(True)).unionByName(gone.select(*held.columns, F.lit(False).alias("present")))
     if changes.isEmpty():
         return 0
-    touched = checkpointed(changes.select(*SNAPSHOT).dropna().distinct())
+    # Broadcast, so that rows of other snapshots in the opened files aren't shuffled.
+    touched = bounded_side(changes.select(*SNAPSHOT).dropna().distinct())
     needed = checkpointed(known.join(listed, FILE, "left_semi").select(*held.columns).unionByName(held)
                           .join(touched, SNAPSHOT, "left_semi").select("dataset", "path").distinct())
     entries, lists = (open_files(spark, needed, dataset).drop("path").join(touched, SNAPSHOT, "left_semi")
