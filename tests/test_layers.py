@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 from tests.conftest import DATA_DIR, duck, rows
 from trendlake.compare import diff
-from trendlake.plans import cleaning, incremental, serving, videos
+from trendlake.operators.clean import clean_video_rows
+from trendlake.operators.landing import without_copies
+from trendlake.plans import cleaning, incremental, landed_files, serving, videos
 from trendlake.plans.serving import ENRICH_SERVING_TABLE_SQL
+from trendlake.schemas import CATEGORIES_DATASET, VIDEOS_DATASET
+from trendlake.sinks import replace_snapshots
 
 
 LISTS_DDL = ("region string, year string, month string, day string, fetched_at timestamp, run_id bigint, "
@@ -120,3 +124,38 @@ def test_bookmark_repairs_a_crash_between_write_and_commit(spark, monkeypatch):
     expected = duck(source).execute(ENRICH_SERVING_TABLE_SQL).fetchall()
     problem = diff(rows(result), expected)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("job", ["bookmark", "files"])
+def test_only_rows_of_touched_snapshots_are_shuffled(spark, roots, monkeypatch, tmp_path, job):
+    module, root, plans = {"bookmark": incremental, "files": landed_files}[job], roots["odd"], []
+
+    def clean(entries):
+        plans.append(entries._jdf.queryExecution().executedPlan().toString())
+        return clean_video_rows(entries)
+
+    monkeypatch.setattr(module, "clean_video_rows", clean)
+    # No table is small enough to be broadcast unasked, as with large ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        if job == "bookmark":
+            incremental.enrich_increment(spark, root, None, str(tmp_path))
+        else:
+            landed_files.enrich_new_files(spark, {VIDEOS_DATASET: f"{root}/chart_entries.parquet", CATEGORIES_DATASET: f"{root}/category_lists.parquet"}, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plans and "Exchange hashpartitioning" not in plans[0]
+
+
+def test_copies_are_removed_whatever_their_keys(spark):
+    # Made-up chart rows: two copies, two without a position, and one of its own.
+    key = ("US", "2024", "10", "01", 1)
+    made = [(*key, 0, "a"), (*key, 0, "a"), (*key, None, "b"), (*key, None, "b"), (*key, 1, "a")]
+    frame = spark.createDataFrame(made, "region string, year string, month string, day string, run_id long, position int, text string")
+    assert sorted((r.position is None, r.text) for r in without_copies(frame).collect()) == [(False, "a"), (False, "a"), (True, "b")]
+
+
+def test_gathered_rows_are_written_without_a_shuffle(spark, tmp_path):
+    frame = spark.range(40).selectExpr("id", "cast(id % 2 as string) AS day").coalesce(1)
+    replace_snapshots(frame, f"{tmp_path}/t", ["day"], gathered=True)
+    assert spark.read.parquet(f"{tmp_path}/t").count() == 40 and len(spark.read.parquet(f"{tmp_path}/t").inputFiles()) == 2

@@ -42,7 +42,7 @@ def backfill_clean_layers(spark: SparkSession, raw_path: str, clean_path: str) -
     """
     charts = read_objects(spark, raw_path, VIDEOS_DATASET)
     rows = raw_video_rows(charts).select(*[F.col(path).alias(snake_path(path)) for path in CLEAN_VIDEO_FIELDS], *SNAPSHOT)
-    replace_snapshots(rows.select(*CLEAN_VIDEO_COLUMNS), f"{clean_path}/{VIDEOS_DATASET}", cleared=charts)
+    replace_snapshots(rows.select(*CLEAN_VIDEO_COLUMNS), f"{clean_path}/{VIDEOS_DATASET}", cleared=charts, gathered=True)
 
     lists = read_objects(spark, raw_path, CATEGORIES_DATASET)
     replace_snapshots(clean_category_rows(raw_category_envelopes(lists)), f"{clean_path}/{CATEGORIES_DATASET}", cleared=lists)
