@@ -115,6 +115,14 @@ def test_tokens_equal_the_tokenizers(spark, docs, nothing):
     assert tokens.encode_documents(nothing, definition).isEmpty()
 
 
+def test_texts_are_encoded_where_they_are_read(spark, made_up, capsys):
+    given = spark.createDataFrame(made_up, SCHEMA)
+    # Few common words, so that most words are others.
+    tokens.encode_documents(given, tokens.tokenizer_definition(), 3).explain()
+    plan = capsys.readouterr().out
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def test_near_copies(docs, nothing, made_up):
     def shingles(text):
         words = text.lower().split()
