@@ -97,11 +97,11 @@ def best_scores(queries: tuple, candidates: tuple, bounds: np.ndarray, rotation:
 
 
 def scaled(embeddings: DataFrame, scale: float) -> DataFrame:
-    """``vec_id``, ``vector`` (each component times ``scale``, rounded down) and ``norm`` of every usable vector, each row once."""
+    """``vec_id``, ``vector`` (each component times ``scale``, rounded down) and ``norm`` of every usable vector, row for row."""
     usable = F.forall("embedding", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return (embeddings.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & usable)
-            .select("vec_id", whole.alias("vector")).distinct()
+            .select("vec_id", whole.alias("vector"))
             .withColumn("norm", F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double")))))
 
 
@@ -115,7 +115,7 @@ def top_products(embeddings: DataFrame, is_query, k: int = 20, scale: float = 64
     filled with zeros.  A query with fewer than ``k`` other vectors gets all of them.  Rows that repeat id and
     vector count once.  Different vectors of one id are queries and partners of their own, but never of one another.
     """
-    vectors = stored(scaled(embeddings, scale), "vectors")
+    vectors = stored(scaled(embeddings, scale).distinct(), "vectors")
     # Of equal vectors, only the k smallest ids besides a query's own can be among its best.
     equal = Window.partitionBy("vector").orderBy("vec_id")
     offers = stored(vectors.withColumn("nth", F.row_number().over(equal)).where(F.col("nth") <= k + 1).drop("nth"), "offers")
